@@ -150,7 +150,7 @@ REASONS_SQL = """list_filter([
     CASE WHEN publish IS NULL THEN 'bad_publish' END,
     CASE WHEN view IS NULL THEN 'bad_view' END,
     CASE WHEN comment IS NULL THEN 'bad_comment' END,
-    CASE WHEN hour_bucket IS NULL THEN 'bad_time' END], x -> x IS NOT NULL)"""
+    CASE WHEN hour_bucket IS NULL THEN 'bad_time' END], lambda x: x IS NOT NULL)"""
 
 BEHAVIOR_LOG_VALIDATION_SQL = f"""
 SELECT log_id, reasons FROM (SELECT log_id, {REASONS_SQL} AS reasons FROM ({PARSED_LOG_SQL}) p) r

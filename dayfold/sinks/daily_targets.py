@@ -26,6 +26,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
 from dayfold.schemas import DAILY_VALUES, daily_schema
 
@@ -95,15 +96,37 @@ def prepared_rows(target, daily: DataFrame) -> DataFrame:
     return storage_rows(daily, target.id_col)
 
 
+def _location_exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.schema("probe INT").parquet(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def ensure_table(spark: SparkSession, target: TableTarget) -> None:
-    """Create the catalog entry over the location if it is missing."""
+    """Register the target in the catalog, creating it empty when new.
+
+    A location that already holds data (from an earlier session) is
+    registered as it is and its day partitions are recovered.
+    """
     if spark.catalog.tableExists(target.name):
         return
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {target.name} ({_ddl(target)}) "
-        f"USING parquet PARTITIONED BY (day_time) LOCATION '{target.path}'"
+    if _location_exists(spark, target.path):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {target.name} ({_ddl(target)}) "
+            f"USING parquet PARTITIONED BY (day_time) LOCATION '{target.path}'"
+        )
+        spark.sql(f"ALTER TABLE {target.name} RECOVER PARTITIONS")
+        return
+    empty = spark.createDataFrame([], _ddl(target))
+    (
+        empty.write.mode("overwrite")
+        .format("parquet")
+        .partitionBy("day_time")
+        .option("path", target.path)
+        .saveAsTable(target.name)
     )
-    spark.sql(f"ALTER TABLE {target.name} RECOVER PARTITIONS")
 
 
 @contextlib.contextmanager

@@ -108,8 +108,14 @@ def daily_aggregate(usable: DataFrame, id_col: str, cap_publish: bool) -> DataFr
     )
 
 
-def run_merged(aggregated: DataFrame, table: KeyedTable, checkpoint: str, extra_sink=None) -> None:
-    """Run an update-mode aggregation into a keyed table until input is drained."""
+def run_merged(aggregated: DataFrame, table: KeyedTable, checkpoint: str, extra_sink=None,
+               continuous: bool = False):
+    """Run an update-mode aggregation into a keyed table.
+
+    By default the query drains the available input and stops; with
+    ``continuous`` it keeps running on a one-second trigger and the running
+    query is returned.
+    """
 
     merge = merge_sink.merger(table)
 
@@ -118,14 +124,16 @@ def run_merged(aggregated: DataFrame, table: KeyedTable, checkpoint: str, extra_
         if extra_sink is not None:
             extra_sink(batch, batch_id)
 
-    query = (
+    writer = (
         aggregated.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(merge_sink.persisted(apply))
-        .trigger(availableNow=True)
-        .start()
     )
+    if continuous:
+        return writer.trigger(processingTime="1 second").start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
+    return query
 
 
 def log_source(spark: SparkSession, folder: str) -> str:
@@ -134,15 +142,22 @@ def log_source(spark: SparkSession, folder: str) -> str:
 
 
 def stream_hourly_counts(spark: SparkSession, log_path: str, layout: StreamLayout, id_col: str,
-                         zone: str = "UTC", max_files_per_trigger: int | None = None) -> KeyedTable:
+                         zone: str = "UTC", max_files_per_trigger: int | None = None,
+                         continuous: bool = False):
+    """Hourly counters per id kept in ``layout.output``.
+
+    Returns the table, or the running query when ``continuous``.  A restart
+    with the same layout resumes from the checkpoint: finished micro-batches
+    are not read again, and an unfinished one is replayed from its start.
+    """
     session.ensure_checkpointing(spark)
     table = hourly_table(layout.output, id_col)
     if not _exists(spark, table):
         merge_sink.initialise(spark, table)
     stream = sources.read_log_stream(spark, log_path, max_files_per_trigger)
     usable = sources.usable_stream(sources.dedup_stream(stream), zone)
-    run_merged(hourly_aggregate(usable, id_col), table, layout.checkpoint)
-    return table
+    query = run_merged(hourly_aggregate(usable, id_col), table, layout.checkpoint, continuous=continuous)
+    return query if continuous else table
 
 
 def stream_daily_rollup(spark: SparkSession, log_path: str, layout: StreamLayout, id_col: str,

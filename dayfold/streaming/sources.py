@@ -7,6 +7,11 @@ on ``received_at``: a redelivered copy repeats the original's ``received_at``,
 so it either meets the original in the de-duplication state or arrives behind
 the watermark and is discarded as late.  State therefore stays bounded by the
 arrival window instead of growing with every ``log_id`` ever seen.
+
+This relies on files reaching the stream in arrival order, give or take
+``ARRIVAL_BOUND``: a file whose records are older than that when it is
+picked up would be treated as late.  Collectors that deliver files out of
+order need a wider bound.
 """
 
 from __future__ import annotations
