@@ -83,9 +83,8 @@ def cap_effect_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_table_scan(spark: SparkSession, folder: str, table_name: str = tables.HOURLY_ARTICLE) -> DataFrame:
-    """Scan a catalog table; the stored hourly table is registered first if absent."""
-    if not spark.catalog.tableExists(table_name):
-        tables.register_folder_table(spark, folder, table_name)
+    """Register the folder's stored table under its name, then scan it by name."""
+    tables.register_folder_table(spark, folder, table_name)
     return tables.catalog_table_scan(spark, table_name)
 
 
