@@ -58,7 +58,12 @@ def wall_seconds(text: Column) -> Column:
     clock; NULL when the text does not match or is not a real time.
 
     Ranges are checked with integer arithmetic first, so the date is only
-    built for valid fields and nothing throws under ANSI mode.
+    built for valid fields and nothing throws under ANSI mode.  The fields
+    are referenced several times; inside one projection whole-stage code
+    generation evaluates the shared extraction once.  Jobs keep filters on
+    parsed values above the de-duplication (see
+    :mod:`dayfold.operators.behavior_log`), so the parse is not copied into
+    a pushed-down filter.
     """
     year, month, day, hour, minute, second = wall_fields(text)
     valid = (
@@ -69,9 +74,8 @@ def wall_seconds(text: Column) -> Column:
         & minute.between(0, 59)
         & second.between(0, 59)
     )
-    date = F.make_date(year, month, day)
     seconds = (
-        F.unix_date(date).cast("bigint") * SECONDS_PER_DAY
+        F.unix_date(F.make_date(year, month, day)).cast("bigint") * SECONDS_PER_DAY
         + hour * SECONDS_PER_HOUR
         + minute * 60
         + second

@@ -36,76 +36,98 @@ def dedup(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def dedup_values(rows: DataFrame, keys: list[str], values: dict[str, Column]) -> DataFrame:
+    """One row per ``log_id`` with parsed values computed once per record.
+
+    ``keys`` (``log_id`` and stored text columns) are grouping keys; each
+    parsed value is carried as ``max`` over the copies of a record, which
+    are identical, so it is that record's value.  Values must be numbers or
+    booleans so the aggregation stays a hash aggregate.  Because parsed
+    values are aggregate outputs, filters on them stay above the
+    de-duplication instead of being pushed down as a second copy of the
+    parse, and the parse runs once per row inside generated code.
+    """
+    if "log_id" not in keys:
+        raise ValueError("de-duplication needs the log_id column")
+    projected = rows.select(*keys, *[expr.alias(name) for name, expr in values.items()])
+    return projected.groupBy(*keys).agg(*[F.max(name).alias(name) for name in values])
+
+
 def parsed_counter_columns() -> list[Column]:
     return [counters.parse_counter(F.col(c)).alias(c) for c in TEXT_COUNTERS]
 
 
-def counters_ok() -> Column:
-    ok = F.lit(True)
-    for c in TEXT_COUNTERS:
-        ok = ok & counters.parse_counter(F.col(c)).isNotNull()
-    return ok
+def parsed_counter_values() -> dict[str, Column]:
+    return {c: counters.parse_counter(F.col(c)) for c in TEXT_COUNTERS}
 
 
 def clean_text_counters(log: DataFrame) -> DataFrame:
     """``log_id, publish, view, comment, counters_ok`` per distinct record."""
-    parsed = log.select(
-        "log_id",
-        *parsed_counter_columns(),
-    )
+    parsed = dedup_values(log, ["log_id"], parsed_counter_values())
     ok = F.col("publish").isNotNull() & F.col("view").isNotNull() & F.col("comment").isNotNull()
-    return dedup(parsed.select("*", ok.alias("counters_ok")))
+    return parsed.select("log_id", "publish", "view", "comment", ok.alias("counters_ok"))
 
 
-def with_time_columns(log: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Adds ``hour_bucket``, ``day_time`` and ``hour_time`` read in ``zone``."""
+def _bucketed(log: DataFrame, zone: str, keys: list[str] | None = None) -> DataFrame:
     bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    with_bucket = log.withColumn("hour_bucket", bucket)
-    return with_bucket.withColumns(
-        {
-            "day_time": event_time.event_day(F.col("hour_bucket"), zone),
-            "hour_time": event_time.hour_of_day(F.col("hour_bucket"), zone),
-        }
-    )
+    return dedup_values(log, keys or ["log_id"], {"hour_bucket": bucket})
 
 
 def event_hour_bucket(log: DataFrame, zone: str = "UTC") -> DataFrame:
-    bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    return dedup(log.select("log_id", "behavior_time", bucket.alias("hour_bucket")))
+    return _bucketed(log, zone, ["log_id", "behavior_time"]).select("log_id", "behavior_time", "hour_bucket")
 
 
 def event_hour_of_day(log: DataFrame, zone: str = "UTC") -> DataFrame:
-    bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    return dedup(log.select("log_id", event_time.hour_of_day(bucket, zone).alias("hour_of_day")))
+    bucketed = _bucketed(log, zone)
+    return bucketed.select("log_id", event_time.hour_of_day(F.col("hour_bucket"), zone).alias("hour_of_day"))
 
 
 def event_day(log: DataFrame, zone: str = "UTC") -> DataFrame:
-    bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    return dedup(log.select("log_id", event_time.event_day(bucket, zone).alias("day_time")))
+    bucketed = _bucketed(log, zone)
+    return bucketed.select("log_id", event_time.event_day(F.col("hour_bucket"), zone).alias("day_time"))
 
 
 def event_time_label(log: DataFrame, zone: str = "UTC") -> DataFrame:
-    bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    return dedup(log.select("log_id", event_time.time_label(bucket, zone).alias("label")))
+    bucketed = _bucketed(log, zone)
+    return bucketed.select("log_id", event_time.time_label(F.col("hour_bucket"), zone).alias("label"))
 
 
-def reasons_column(zone: str = "UTC") -> Column:
-    """Why a record is unusable, in a fixed order; empty when usable.
+def problem_flags(zone: str = "UTC") -> dict[str, Column]:
+    """One boolean per reason a record is unusable.
 
     Counters are malformed as in :mod:`dayfold.functions.counters`; the time
     is bad when it is NULL or gives no hour bucket.
     """
     bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    checks = [counters.counter_is_malformed(F.col(c)) for c in TEXT_COUNTERS]
-    checks.append(F.col("behavior_time").isNull() | bucket.isNull())
-    tagged = [F.when(check, F.lit(name)) for check, name in zip(checks, REASONS)]
+    flags = {name: counters.counter_is_malformed(F.col(c)) for name, c in zip(REASONS, TEXT_COUNTERS)}
+    flags[REASONS[3]] = F.col("behavior_time").isNull() | bucket.isNull()
+    return flags
+
+
+def reasons_from_flags() -> Column:
+    """The reasons array, in a fixed order, from the columns of :func:`problem_flags`."""
+    tagged = [F.when(F.col(name), F.lit(name)) for name in REASONS]
+    return F.filter(F.array(*tagged), lambda r: r.isNotNull())
+
+
+def reasons_column(zone: str = "UTC") -> Column:
+    """The reasons array computed directly from the stored columns."""
+    flags = problem_flags(zone)
+    tagged = [F.when(flags[name], F.lit(name)) for name in REASONS]
     return F.filter(F.array(*tagged), lambda r: r.isNotNull())
 
 
 def validation(log: DataFrame, zone: str = "UTC") -> DataFrame:
     """``log_id, reasons`` for every distinct record the hourly job cannot use."""
-    flagged = log.select("log_id", reasons_column(zone).alias("reasons")).where(F.size("reasons") > 0)
-    return dedup(flagged)
+    flagged = dedup_values(log, ["log_id"], problem_flags(zone))
+    any_problem = F.col(REASONS[0]) | F.col(REASONS[1]) | F.col(REASONS[2]) | F.col(REASONS[3])
+    return flagged.where(any_problem).select("log_id", reasons_from_flags().alias("reasons"))
+
+
+def tagged_records(log: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Every distinct record with its stored columns and its reasons."""
+    flagged = dedup_values(log, list(LOG_COLUMNS), problem_flags(zone))
+    return flagged.select(*LOG_COLUMNS, reasons_from_flags().alias("reasons"))
 
 
 def split_usable(log: DataFrame, zone: str = "UTC") -> tuple[DataFrame, DataFrame]:
@@ -114,7 +136,7 @@ def split_usable(log: DataFrame, zone: str = "UTC") -> tuple[DataFrame, DataFram
     Both outputs come from one de-duplicated frame, so every distinct
     ``log_id`` lands in exactly one of them.
     """
-    tagged = dedup(log.select(*LOG_COLUMNS, reasons_column(zone).alias("reasons")))
+    tagged = tagged_records(log, zone)
     usable = tagged.where(F.size("reasons") == 0).select(*LOG_COLUMNS)
     quarantined = tagged.where(F.size("reasons") > 0)
     return usable, quarantined
@@ -124,30 +146,23 @@ def usable_parsed(log: DataFrame, zone: str = "UTC") -> DataFrame:
     """Usable records, de-duplicated, with parsed counters and time columns.
 
     Columns: ``log_id, uid, aid, publish, view, comment, hour_bucket,
-    day_time, hour_time`` (counters BIGINT).  Parsing and filtering happen
-    before the de-duplication shuffle.
+    day_time, hour_time`` (counters BIGINT).
     """
-    bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    parsed = log.select(
-        "log_id",
-        "uid",
-        "aid",
-        *parsed_counter_columns(),
-        bucket.alias("hour_bucket"),
-    )
+    values = parsed_counter_values()
+    values["hour_bucket"] = event_time.hour_bucket(F.col("behavior_time"), zone)
+    parsed = dedup_values(log, ["log_id", "uid", "aid"], values)
     usable = parsed.where(
         F.col("publish").isNotNull()
         & F.col("view").isNotNull()
         & F.col("comment").isNotNull()
         & F.col("hour_bucket").isNotNull()
     )
-    timed = usable.withColumns(
+    return usable.withColumns(
         {
             "day_time": event_time.event_day(F.col("hour_bucket"), zone),
             "hour_time": event_time.hour_of_day(F.col("hour_bucket"), zone),
         }
     )
-    return dedup(timed)
 
 
 def parsed_to_usable(clean: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -183,20 +198,21 @@ def hourly_counts(usable: DataFrame, id_col: str) -> DataFrame:
 def late_arrivals(log: DataFrame) -> DataFrame:
     """Per event day (UTC), how late records arrive after their device time."""
     event_seconds = event_time.event_seconds(F.col("behavior_time"))
-    timed = log.select(
-        "log_id",
-        event_seconds.alias("event_seconds"),
-        (F.unix_seconds("received_at") - event_seconds).alias("lateness"),
+    timed = dedup_values(
+        log,
+        ["log_id"],
+        {
+            "event_seconds": event_seconds,
+            "lateness": F.unix_seconds("received_at") - event_seconds,
+        },
     ).where(F.col("event_seconds").isNotNull())
-    distinct = dedup(timed)
-    per_day = distinct.groupBy(event_time.day_of_seconds(F.col("event_seconds")).alias("day_time")).agg(
+    return timed.groupBy(event_time.day_of_seconds(F.col("event_seconds")).alias("day_time")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("lateness") > 3600).alias("late_1h"),
         F.count_if(F.col("lateness") > 86400).alias("late_24h"),
         F.count_if(F.col("lateness") < 0).alias("early"),
         F.max("lateness").alias("max_lateness_seconds"),
     )
-    return per_day
 
 
 def hot_keys(log: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -62,7 +62,7 @@ class LogLayout:
 
 def write_checked_records(log: DataFrame, layout: LogLayout, zone: str = "UTC") -> None:
     """Tag, de-duplicate and write every record once, split by status."""
-    tagged = behavior_log.dedup(log.select(*LOG_COLUMNS, behavior_log.reasons_column(zone).alias("reasons")))
+    tagged = behavior_log.tagged_records(log, zone)
     status = F.when(F.size("reasons") == 0, F.lit(USABLE)).otherwise(F.lit(QUARANTINE))
     tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(layout.records)
 
