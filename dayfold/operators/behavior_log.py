@@ -92,42 +92,44 @@ def event_time_label(log: DataFrame, zone: str = "UTC") -> DataFrame:
     return bucketed.select("log_id", event_time.time_label(F.col("hour_bucket"), zone).alias("label"))
 
 
-def problem_flags(zone: str = "UTC") -> dict[str, Column]:
-    """One boolean per reason a record is unusable.
+def problem_values(zone: str = "UTC") -> dict[str, Column]:
+    """Per-record values that decide usability: one malformed flag per
+    counter, and the hour bucket (NULL when the time is NULL or unusable).
 
-    Counters are malformed as in :mod:`dayfold.functions.counters`; the time
-    is bad when it is NULL or gives no hour bucket.
+    The time check is made on the carried bucket after de-duplication
+    rather than as ``isNull`` over the parse, which Catalyst would rewrite
+    into many copies of the parse.
     """
-    bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    flags = {name: counters.counter_is_malformed(F.col(c)) for name, c in zip(REASONS, TEXT_COUNTERS)}
-    flags[REASONS[3]] = F.col("behavior_time").isNull() | bucket.isNull()
-    return flags
+    values = {name: counters.counter_is_malformed(F.col(c)) for name, c in zip(REASONS, TEXT_COUNTERS)}
+    values["hour_bucket"] = event_time.hour_bucket(F.col("behavior_time"), zone)
+    return values
 
 
-def reasons_from_flags() -> Column:
-    """The reasons array, in a fixed order, from the columns of :func:`problem_flags`."""
-    tagged = [F.when(F.col(name), F.lit(name)) for name in REASONS]
-    return F.filter(F.array(*tagged), lambda r: r.isNotNull())
+def problem_checks() -> dict[str, Column]:
+    """Reason name to check, over the columns of :func:`problem_values`."""
+    checks = {name: F.col(name) for name in REASONS[:3]}
+    checks[REASONS[3]] = F.col("hour_bucket").isNull()
+    return checks
 
 
-def reasons_column(zone: str = "UTC") -> Column:
-    """The reasons array computed directly from the stored columns."""
-    flags = problem_flags(zone)
-    tagged = [F.when(flags[name], F.lit(name)) for name in REASONS]
+def reasons_from_values() -> Column:
+    """The reasons array, in a fixed order, from the columns of :func:`problem_values`."""
+    tagged = [F.when(check, F.lit(name)) for name, check in problem_checks().items()]
     return F.filter(F.array(*tagged), lambda r: r.isNotNull())
 
 
 def validation(log: DataFrame, zone: str = "UTC") -> DataFrame:
     """``log_id, reasons`` for every distinct record the hourly job cannot use."""
-    flagged = dedup_values(log, ["log_id"], problem_flags(zone))
-    any_problem = F.col(REASONS[0]) | F.col(REASONS[1]) | F.col(REASONS[2]) | F.col(REASONS[3])
-    return flagged.where(any_problem).select("log_id", reasons_from_flags().alias("reasons"))
+    checked = dedup_values(log, ["log_id"], problem_values(zone))
+    checks = list(problem_checks().values())
+    any_problem = checks[0] | checks[1] | checks[2] | checks[3]
+    return checked.where(any_problem).select("log_id", reasons_from_values().alias("reasons"))
 
 
 def tagged_records(log: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every distinct record with its stored columns and its reasons."""
-    flagged = dedup_values(log, list(LOG_COLUMNS), problem_flags(zone))
-    return flagged.select(*LOG_COLUMNS, reasons_from_flags().alias("reasons"))
+    checked = dedup_values(log, list(LOG_COLUMNS), problem_values(zone))
+    return checked.select(*LOG_COLUMNS, reasons_from_values().alias("reasons"))
 
 
 def split_usable(log: DataFrame, zone: str = "UTC") -> tuple[DataFrame, DataFrame]:

@@ -67,5 +67,7 @@ def usable_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def quarantine_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:
     """Records the hourly job cannot use, with their reasons."""
-    tagged = stream.select(*LOG_COLUMNS, behavior_log.reasons_column(zone).alias("reasons"))
+    values = behavior_log.problem_values(zone)
+    checked = stream.select(*LOG_COLUMNS, *[expr.alias(name) for name, expr in values.items()])
+    tagged = checked.select(*LOG_COLUMNS, behavior_log.reasons_from_values().alias("reasons"))
     return tagged.where(F.size("reasons") > 0)
