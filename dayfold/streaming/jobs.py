@@ -266,9 +266,12 @@ def windowed_article_counts(usable: DataFrame, lateness: str = "72 hours") -> Da
     ``lateness`` of the newest event time seen; later records are dropped and
     each hour is emitted once, when the watermark passes its end."""
     timed = usable.withColumn("event_hour", F.timestamp_seconds("hour_bucket"))
+    # The de-duplication inside the event-time watermark discards records
+    # whose hour is already behind the watermark (and redelivered copies)
+    # before they reach the window state.
+    on_time = timed.withWatermark("event_hour", lateness).dropDuplicatesWithinWatermark(["log_id"])
     grouped = (
-        timed.withWatermark("event_hour", lateness)
-        .groupBy(F.window("event_hour", "1 hour"), "aid")
+        on_time.groupBy(F.window("event_hour", "1 hour"), "aid")
         .agg(*_sums(), F.count(F.lit(1)).alias("records"))
     )
     return grouped.select(
