@@ -30,44 +30,47 @@ def reconcile(expected: DataFrame, loaded: DataFrame, id_col: str) -> DataFrame:
 
     ``missing``: expected, not loaded; ``extra``: loaded, not expected;
     ``duplicated``: expected and loaded more than once; ``changed``: loaded
-    once with a different counter; otherwise ``same``.  The loaded side is
-    first folded per key (count and one row's counters), so the full outer
-    join meets at most one row per key on each side.
+    once with a different counter; otherwise ``same``.
+
+    Both sides are tagged and unioned, then folded with one ``groupBy`` on
+    (id, day_time), which already treats NULL as equal to NULL: one shuffle
+    of partially aggregated rows and no join.
     """
     values = list(DAILY_VALUES)
-    loaded_keys = loaded.groupBy(id_col, "day_time").agg(
-        F.count(F.lit(1)).alias("loaded_rows"),
-        *[F.first(F.col(c).cast("bigint")).alias(f"loaded_{c}") for c in values],
+    tagged_expected = expected.select(
+        id_col, "day_time", F.lit(1).alias("expected_row"), F.lit(0).alias("loaded_row"),
+        *[F.col(c).cast("bigint").alias(f"e_{c}") for c in values],
+        *[F.lit(None).cast("bigint").alias(f"l_{c}") for c in values],
     )
-    exp = expected.select(
-        F.col(id_col).alias("e_id"),
-        F.col("day_time").alias("e_day"),
-        *[F.col(c).alias(f"expected_{c}") for c in values],
-        F.lit(True).alias("expected"),
+    tagged_loaded = loaded.select(
+        id_col, "day_time", F.lit(0).alias("expected_row"), F.lit(1).alias("loaded_row"),
+        *[F.lit(None).cast("bigint").alias(f"e_{c}") for c in values],
+        *[F.col(c).cast("bigint").alias(f"l_{c}") for c in values],
     )
-    joined = exp.join(
-        loaded_keys,
-        F.col("e_id").eqNullSafe(F.col(id_col)) & F.col("e_day").eqNullSafe(F.col("day_time")),
-        "full_outer",
+    folded = tagged_expected.unionByName(tagged_loaded).groupBy(id_col, "day_time").agg(
+        F.sum("expected_row").alias("expected_rows"),
+        F.sum("loaded_row").cast("bigint").alias("loaded_rows"),
+        *[F.max(f"e_{c}").alias(f"e_{c}") for c in values],
+        # Read only when the key was loaded exactly once, so max is that row.
+        *[F.max(f"l_{c}").alias(f"l_{c}") for c in values],
+        *[
+            F.max(F.when(F.col("loaded_row") == 1, F.col(f"l_{c}").isNull().cast("int"))).alias(f"l_null_{c}")
+            for c in values
+        ],
     )
-    is_expected = F.col("expected").isNotNull()
-    loaded_rows = F.coalesce(F.col("loaded_rows"), F.lit(0)).cast("bigint")
     differs = F.lit(False)
     for c in values:
-        differs = differs | ~F.col(f"expected_{c}").eqNullSafe(F.col(f"loaded_{c}"))
+        loaded_value = F.when(F.col(f"l_null_{c}") == 1, F.lit(None).cast("bigint")).otherwise(F.col(f"l_{c}"))
+        differs = differs | ~F.col(f"e_{c}").eqNullSafe(loaded_value)
+    is_expected = F.col("expected_rows") > 0
     status = (
-        F.when(is_expected & (loaded_rows == 0), "missing")
+        F.when(is_expected & (F.col("loaded_rows") == 0), "missing")
         .when(~is_expected, "extra")
-        .when(loaded_rows > 1, "duplicated")
+        .when(F.col("loaded_rows") > 1, "duplicated")
         .when(differs, "changed")
         .otherwise("same")
     )
-    return joined.select(
-        F.when(is_expected, F.col("e_id")).otherwise(F.col(id_col)).alias(id_col),
-        F.when(is_expected, F.col("e_day")).otherwise(F.col("day_time")).alias("day_time"),
-        status.alias("status"),
-        loaded_rows.alias("loaded_rows"),
-    )
+    return folded.select(id_col, "day_time", status.alias("status"), "loaded_rows")
 
 
 def row_count(table: DataFrame, table_name: str) -> DataFrame:

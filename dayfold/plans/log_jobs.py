@@ -31,6 +31,7 @@ from dayfold.plans.log_queries import (
     REASONS_SQL,
 )
 from dayfold.schemas import BEHAVIOR_LOG, LOG_COLUMNS, hourly_columns
+from dayfold.sinks.layout import rebalanced
 from dayfold.sources import tables
 
 CHECKED_LOG = T.StructType(BEHAVIOR_LOG.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
@@ -64,7 +65,8 @@ def write_checked_records(log: DataFrame, layout: LogLayout, zone: str = "UTC")
     """Tag, de-duplicate and write every record once, split by status."""
     tagged = behavior_log.tagged_records(log, zone)
     status = F.when(F.size("reasons") == 0, F.lit(USABLE)).otherwise(F.lit(QUARANTINE))
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(layout.records)
+    checked = rebalanced(tagged.withColumn("status", status), "status")
+    checked.write.mode("overwrite").partitionBy("status").parquet(layout.records)
 
 
 def read_clean(spark: SparkSession, layout: LogLayout) -> DataFrame:
@@ -81,7 +83,8 @@ def write_hourly(clean: DataFrame, layout: LogLayout, zone: str = "UTC") -> None
     for grain in ("uid", "aid"):
         hourly = behavior_log.hourly_counts(usable, grain)
         (
-            hourly.write.mode("overwrite")
+            rebalanced(hourly, "day_time")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day_time")
             .parquet(layout.hourly(grain))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from dayfold.schemas import DAILY_VALUES, daily_schema
+from dayfold.sinks.layout import rebalanced
 
 log = logging.getLogger(__name__)
 
@@ -149,7 +150,8 @@ def replace_all(target, daily: DataFrame, spark: SparkSession | None = None) ->
     spark = spark or daily.sparkSession
     with _partition_overwrite(spark, "static"):
         (
-            rows.write.mode("overwrite")
+            rebalanced(rows, "day_time")
+            .write.mode("overwrite")
             .format("parquet")
             .partitionBy("day_time")
             .option("path", target.path)
@@ -165,7 +167,7 @@ def append(target, daily: DataFrame, stored: bool = False) -> None:
         return
     spark = daily.sparkSession
     ensure_table(spark, target)
-    rows.write.mode("append").insertInto(target.name)
+    rebalanced(rows, "day_time").write.mode("append").insertInto(target.name)
 
 
 def replace_days(target: TableTarget, daily: DataFrame, stored: bool = False) -> None:
@@ -180,7 +182,7 @@ def replace_days(target: TableTarget, daily: DataFrame, stored: bool = False) ->
     spark = daily.sparkSession
     ensure_table(spark, target)
     with _partition_overwrite(spark, "dynamic"):
-        rows.write.mode("overwrite").insertInto(target.name)
+        rebalanced(rows, "day_time").write.mode("overwrite").insertInto(target.name)
 
 
 def empty_days(target: TableTarget, days: list[str], template: DataFrame) -> None:

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from dayfold.sinks.layout import rebalanced
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -67,7 +69,7 @@ def merge_batch(changed: DataFrame, table: KeyedTable) -> None:
     kept = in_touched.join(changed_keys, condition, "left_anti")
     merged = kept.unionByName(changed).checkpoint(eager=True)
     (
-        merged.select(*_storage_order(table))
+        rebalanced(merged.select(*_storage_order(table)), "day_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day_time")
