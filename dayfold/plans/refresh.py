@@ -94,6 +94,23 @@ def refresh_targets(
     return report
 
 
+def reset_targets(spark: SparkSession, *targets) -> DataFrame:
+    """Empty every target, keeping it in place, and report their row counts.
+
+    The reset is a full replacement with no rows: the table (or database
+    table) exists afterwards with its layout and nothing in it.
+    """
+    counts = []
+    for target in targets:
+        empty = spark.createDataFrame([], daily_targets.daily_schema(target.id_col))
+        daily_targets.replace_all(target, empty)
+        counts.append(daily_targets.row_count(spark, target))
+    result = counts[0]
+    for part in counts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def _resolve(frame: DataFrame) -> None:
     """Analyse a frame now, so a missing table fails before any write."""
     frame.schema.fieldNames()

@@ -148,3 +148,11 @@ def test_backfill_reads_only_the_range(spark, small_folder):
         rollup.user_daily_rollup(source).explain("formatted")
     pushed = [line for line in out.getvalue().splitlines() if line.startswith("PushedFilters")]
     assert pushed and "2025-03-20" in pushed[0] and "2025-03-25" in pushed[0]
+
+
+def test_reset_empties_targets_in_place(spark, scratch):
+    target = table(scratch, "reset", "uid")
+    refresh.refresh_targets(spark, hourly(spark, "uid", [("u", 1, 0, 0, "d", 1)]), None, target, None)
+    counts = refresh.reset_targets(spark, target).collect()
+    assert [(r.table_name, r.row_count) for r in counts] == [(target.name, 0)]
+    assert spark.catalog.tableExists(target.name) and stored(spark, target) == []
