@@ -156,3 +156,21 @@ def test_reset_empties_targets_in_place(spark, scratch):
     counts = refresh.reset_targets(spark, target).collect()
     assert [(r.table_name, r.row_count) for r in counts] == [(target.name, 0)]
     assert spark.catalog.tableExists(target.name) and stored(spark, target) == []
+
+
+def test_missing_input_leaves_targets_untouched(spark, scratch):
+    user_target = table(scratch, "keep_uid", "uid")
+    article_target = table(scratch, "keep_aid", "aid")
+    refresh.refresh_targets(spark, hourly(spark, "uid", [("u", 1, 0, 0, "d", 1)]), None, user_target, None)
+    before = stored(spark, user_target)
+    # Reading a missing table fails when its frame is made, before any target is touched.
+    missing = spark.read.schema(hourly_schema("aid")).parquet
+    with pytest.raises(Exception):
+        refresh.refresh_targets(
+            spark,
+            hourly(spark, "uid", [("v", 0, 1, 0, "d", 1)]),
+            missing(f"{scratch}/no_such_table"),
+            user_target,
+            article_target,
+        )
+    assert stored(spark, user_target) == before
