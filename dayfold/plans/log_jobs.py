@@ -9,8 +9,9 @@ so the de-duplication never runs twice) and written partitioned by
 ``day_time`` with dynamic partition overwrite: a rerun replaces exactly the
 days it writes.
 
-``log_to_daily_tables`` continues from those hourly tables with the daily
-refresh, so the article publish rule sees hourly rows.
+``log_to_daily_tables`` makes the same checked split, then aggregates hours
+and rolls them up to days in one plan for the daily refresh, so the article
+publish rule sees hourly rows.
 """
 
 from __future__ import annotations
@@ -130,15 +131,22 @@ def behavior_log_quarantine(spark: SparkSession, folder: str, out: str | None =
 def log_to_daily_tables(
     spark: SparkSession, folder: str, zone: str = "UTC", out: str | None = None
 ) -> DataFrame:
-    """Behaviour log through the hourly grain to both daily targets."""
+    """Behaviour log through the hourly grain to both daily targets.
+
+    The log is checked and split once (clean table and quarantine); the
+    hourly counters are aggregated from the clean table and rolled up to days
+    in the same plan, so the article publish rule sees hourly rows without
+    the hourly tables being written.
+    """
     root = out or session.fresh_folder(spark, "log-to-daily")
     layout = LogLayout(root)
-    run_log_to_hourly(spark, tables.read_log(spark, folder), layout, zone)
+    write_checked_records(tables.read_log(spark, folder), layout, zone)
+    usable = behavior_log.parsed_to_usable(read_clean(spark, layout), zone)
     suffix = root.rstrip("/").rsplit("-", 1)[-1]
     report = refresh.refresh_targets(
         spark,
-        read_hourly(spark, layout, "uid"),
-        read_hourly(spark, layout, "aid"),
+        behavior_log.hourly_counts(usable, "uid"),
+        behavior_log.hourly_counts(usable, "aid"),
         refresh.TableTarget(f"daily_uid_{suffix}", f"{root}/daily_uid", "uid"),
         refresh.TableTarget(f"daily_aid_{suffix}", f"{root}/daily_aid", "aid"),
     )
