@@ -155,7 +155,7 @@ def stream_hourly_counts(spark: SparkSession, log_path: str, layout: StreamLayou
     if not _exists(spark, table):
         merge_sink.initialise(spark, table)
     stream = sources.read_log_stream(spark, log_path, max_files_per_trigger)
-    usable = sources.usable_stream(sources.dedup_stream(stream), zone)
+    usable = sources.usable_stream(stream, zone)
     query = run_merged(hourly_aggregate(usable, id_col), table, layout.checkpoint, continuous=continuous)
     return query if continuous else table
 
@@ -167,7 +167,7 @@ def stream_daily_rollup(spark: SparkSession, log_path: str, layout: StreamLayout
     if not _exists(spark, table):
         merge_sink.initialise(spark, table)
     stream = sources.read_log_stream(spark, log_path)
-    usable = sources.usable_stream(sources.dedup_stream(stream), zone)
+    usable = sources.usable_stream(stream, zone)
     run_merged(daily_aggregate(usable, id_col, cap_publish=(id_col == "aid")), table, layout.checkpoint, extra_sink)
     return table
 
@@ -257,22 +257,31 @@ def streaming_quarantine(spark: SparkSession, folder: str, zone: str = "UTC") ->
     """Unusable records with reasons, appended to their own sink, each once."""
     layout = StreamLayout(session.fresh_folder(spark, "stream-quarantine"))
     stream = sources.read_log_stream(spark, log_source(spark, folder))
-    _append_stream(sources.quarantine_stream(sources.dedup_stream(stream), zone), layout)
+    _append_stream(sources.quarantine_stream(stream, zone), layout)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.output)
 
 
-def windowed_article_counts(usable: DataFrame, lateness: str = "72 hours") -> DataFrame:
+def windowed_article_counts(parsed: DataFrame, lateness: str = "72 hours") -> DataFrame:
     """Per article and event hour, counters of records that arrive within
     ``lateness`` of the newest event time seen; later records are dropped and
-    each hour is emitted once, when the watermark passes its end."""
-    timed = usable.withColumn("event_hour", F.timestamp_seconds("hour_bucket"))
-    # The de-duplication inside the event-time watermark discards records
-    # whose hour is already behind the watermark (and redelivered copies)
-    # before they reach the window state.
+    each hour is emitted once, when the watermark passes its end.
+
+    ``parsed`` comes from :func:`dayfold.streaming.sources.parsed_stream`.
+    Records without an hour bucket are set aside before the watermark; the
+    de-duplication inside the event-time watermark discards records whose
+    hour is already behind it (and redelivered copies) before they reach the
+    window state.
+    """
+    timed = parsed.where(F.col("hour_bucket").isNotNull()).withColumn(
+        "event_hour", F.timestamp_seconds("hour_bucket")
+    )
     on_time = timed.withWatermark("event_hour", lateness).dropDuplicatesWithinWatermark(["log_id"])
-    grouped = (
-        on_time.groupBy(F.window("event_hour", "1 hour"), "aid")
-        .agg(*_sums(), F.count(F.lit(1)).alias("records"))
+    usable = on_time.where(
+        F.col("parsed_publish").isNotNull() & F.col("parsed_view").isNotNull() & F.col("parsed_comment").isNotNull()
+    )
+    grouped = usable.groupBy(F.window("event_hour", "1 hour"), "aid").agg(
+        *[F.sum(f"parsed_{c}").alias(f"s_{c}") for c in ("publish", "view", "comment")],
+        F.count(F.lit(1)).alias("records"),
     )
     return grouped.select(
         F.col("window.start").alias("window_start"),
@@ -289,8 +298,7 @@ def streaming_windowed_counts_watermark(spark: SparkSession, folder: str, zone:
     """Closed hourly article windows; records later than the bound are dropped."""
     layout = StreamLayout(session.fresh_folder(spark, "stream-windows"))
     stream = sources.read_log_stream(spark, log_source(spark, folder))
-    usable = sources.usable_stream(stream, zone)
-    _append_stream(windowed_article_counts(usable), layout)
+    _append_stream(windowed_article_counts(sources.parsed_stream(stream, zone)), layout)
     schema = T.StructType(
         [
             T.StructField("window_start", T.TimestampType()),

@@ -39,35 +39,47 @@ def dedup_stream(stream: DataFrame, arrival_bound: str = ARRIVAL_BOUND) -> DataF
     return stream.withWatermark("received_at", arrival_bound).dropDuplicatesWithinWatermark(["log_id"])
 
 
+def parsed_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Stored columns plus the parsed counters, the malformed flags and the
+    hour bucket, computed once per record in one projection."""
+    values = behavior_log.problem_values(zone)
+    values.update(behavior_log.parsed_counter_values())
+    renamed = {name: f"parsed_{name}" for name in behavior_log.TEXT_COUNTERS}
+    return stream.select(
+        *LOG_COLUMNS,
+        *[expr.alias(renamed.get(name, name)) for name, expr in values.items()],
+    )
+
+
 def usable_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Parsed usable records: ``log_id, uid, aid, publish, view, comment,
-    hour_bucket, day_time, hour_time, received_at``."""
-    bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    parsed = stream.select(
+    """Parsed usable records, each ``log_id`` once: ``log_id, uid, aid,
+    publish, view, comment, hour_bucket, day_time, hour_time, received_at``.
+
+    Values are parsed before the de-duplication and filtered after it, so the
+    filter reads plain columns above the de-duplication instead of being
+    pushed down as a copy of the parse.
+    """
+    checked = dedup_stream(parsed_stream(stream, zone))
+    usable = checked.where(
+        F.col("parsed_publish").isNotNull()
+        & F.col("parsed_view").isNotNull()
+        & F.col("parsed_comment").isNotNull()
+        & F.col("hour_bucket").isNotNull()
+    )
+    return usable.select(
         "log_id",
         "uid",
         "aid",
-        *behavior_log.parsed_counter_columns(),
-        bucket.alias("hour_bucket"),
+        *[F.col(f"parsed_{c}").alias(c) for c in behavior_log.TEXT_COUNTERS],
+        "hour_bucket",
+        event_time.event_day(F.col("hour_bucket"), zone).alias("day_time"),
+        event_time.hour_of_day(F.col("hour_bucket"), zone).alias("hour_time"),
         "received_at",
     )
-    usable = parsed.where(
-        F.col("publish").isNotNull()
-        & F.col("view").isNotNull()
-        & F.col("comment").isNotNull()
-        & F.col("hour_bucket").isNotNull()
-    )
-    return usable.withColumns(
-        {
-            "day_time": event_time.event_day(F.col("hour_bucket"), zone),
-            "hour_time": event_time.hour_of_day(F.col("hour_bucket"), zone),
-        }
-    )
 
 
 def quarantine_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Records the hourly job cannot use, with their reasons."""
-    values = behavior_log.problem_values(zone)
-    checked = stream.select(*LOG_COLUMNS, *[expr.alias(name) for name, expr in values.items()])
+    """Records the hourly job cannot use, each ``log_id`` once, with reasons."""
+    checked = dedup_stream(parsed_stream(stream, zone))
     tagged = checked.select(*LOG_COLUMNS, behavior_log.reasons_from_values().alias("reasons"))
     return tagged.where(F.size("reasons") > 0)

@@ -80,7 +80,7 @@ def test_stream_quarantine_and_dedup_sinks(spark, scratch):
 
     stream = sources.read_log_stream(spark, f"{scratch}/log", 1)
     layout = jobs.StreamLayout(f"{scratch}/quarantine")
-    jobs._append_stream(sources.quarantine_stream(sources.dedup_stream(stream)), layout)
+    jobs._append_stream(sources.quarantine_stream(stream), layout)
     got = spark.read.schema(jobs.QUARANTINE_SCHEMA).parquet(layout.output)
     assert sorted((r.log_id, tuple(r.reasons)) for r in got.collect()) == [(4, ("bad_publish",)), (8, ("bad_time",))]
     layout = jobs.StreamLayout(f"{scratch}/dedup")
@@ -96,10 +96,10 @@ def test_windowed_counts_close_hours_and_drop_later_records(spark, scratch):
     spark.createDataFrame(late, BEHAVIOR_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
     from dayfold.streaming import sources
 
-    usable = sources.usable_stream(sources.read_log_stream(spark, f"{scratch}/log", 1))
+    parsed = sources.parsed_stream(sources.read_log_stream(spark, f"{scratch}/log", 1))
     layout = jobs.StreamLayout(f"{scratch}/windows")
     query = (
-        jobs.windowed_article_counts(usable, lateness="30 minutes")
+        jobs.windowed_article_counts(parsed, lateness="30 minutes")
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", layout.output)
