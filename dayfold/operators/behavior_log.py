@@ -3,10 +3,13 @@
 The log is delivered at least once: whole batches can arrive twice, and copies
 share the ``log_id`` and every other column.  Every operator here counts each
 ``log_id`` once.  Because copies are identical, anything computed from a row
-(parsed counters, hour buckets, validity) is the same for all copies, so
-projections and filters run *before* the de-duplication shuffle and only the
-narrow columns a job needs cross the network.  De-duplication shuffles on
-``log_id``, which spreads evenly even when one user or article dominates.
+(parsed counters, hour buckets, validity) is the same for all copies, so it is
+computed in one projection before the de-duplication shuffle, only the
+narrow columns a job needs cross the network, and filters on parsed values
+run after the de-duplication on the carried values (:func:`dedup_values`).
+De-duplication shuffles on ``log_id``, which spreads evenly even when one
+user or article dominates, and partial aggregation folds a record's copies
+inside each task before the shuffle.
 """
 
 from __future__ import annotations
