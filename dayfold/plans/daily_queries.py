@@ -31,10 +31,12 @@ def article_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bind_user_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly user table bound to the five columns the rollup needs."""
     return bind_hourly(_hourly(spark, folder, "uid"), "uid")
 
 
 def bind_article_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly article table bound to the five columns the rollup needs."""
     return bind_hourly(_hourly(spark, folder, "aid"), "aid")
 
 
@@ -55,6 +57,7 @@ def day_slice(spark: SparkSession, folder: str, day: str = "2025-03-07") -> Data
 
 
 def distinct_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct day texts of each hourly table, NULL once when present."""
     parts = [
         _hourly(spark, folder, g).select("day_time").distinct().select(F.lit(g).alias("grain"), "day_time")
         for g in GRAINS
@@ -74,11 +77,13 @@ def day_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_control_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per grain and day: hourly rows in, daily rows out, column sums and capped groups."""
     parts = [daily_reports.daily_control_totals(_hourly(spark, folder, g), g) for g in GRAINS]
     return parts[0].unionByName(parts[1])
 
 
 def cap_effect_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Article days whose capped publish differs from the plain publish sum."""
     return rollup.cap_effect(_hourly(spark, folder, "aid"))
 
 
@@ -89,58 +94,71 @@ def catalog_table_scan(spark: SparkSession, folder: str, table_name: str = table
 
 
 def hourly_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly user rows and counter sums by hour of day."""
     return hourly_checks.hourly_activity_profile(_hourly(spark, folder, "uid"))
 
 
 def hourly_table_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """One row of data-problem counts per hourly table."""
     parts = [hourly_checks.hourly_table_summary(_hourly(spark, folder, g), g, g) for g in GRAINS]
     return parts[0].unionByName(parts[1])
 
 
 def hourly_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly keys stored more than once, with the number of distinct versions."""
     parts = [hourly_checks.duplicate_hour_keys(_hourly(spark, folder, g), g, g) for g in GRAINS]
     return parts[0].unionByName(parts[1])
 
 
 def stored_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly rows whose stored total differs from the sum of their counters."""
     parts = [hourly_checks.stored_total_mismatch(_hourly(spark, folder, g), g, g) for g in GRAINS]
     return parts[0].unionByName(parts[1])
 
 
 def daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, users with a positive daily total."""
     return daily_reports.daily_active_users(user_daily_rollup(spark, folder))
 
 
 def user_days_active(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, active days and the first and last of them."""
     return daily_reports.user_days_active(user_daily_rollup(spark, folder))
 
 
 def user_active_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user, the longest run of consecutive active calendar days."""
     return daily_reports.user_active_streaks(user_daily_rollup(spark, folder))
 
 
 def top_articles_per_day(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k most viewed articles of each day."""
     return daily_reports.top_articles_per_day(article_daily_rollup(spark, folder), k)
 
 
 def article_lifetime_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per article, sums over all its daily rows."""
     return daily_reports.article_lifetime_totals(article_daily_rollup(spark, folder))
 
 
 def approx_view_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, p90 and p99 of daily article views per day."""
     return daily_reports.view_quantiles(article_daily_rollup(spark, folder))
 
 
 def target_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Full rows stored more than once in the loaded daily tables."""
     parts = [targets.duplicate_rows(tables.read_loaded(spark, folder, g), g, g) for g in GRAINS]
     return parts[0].unionByName(parts[1])
 
 
 def target_reconciliation_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded user target against a fresh user rollup, key by key."""
     return targets.reconcile(user_daily_rollup(spark, folder), tables.read_loaded(spark, folder, "uid"), "uid")
 
 
 def target_reconciliation_article(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded article target against a fresh article rollup, key by key."""
     return targets.reconcile(
         article_daily_rollup(spark, folder), tables.read_loaded(spark, folder, "aid"), "aid"
     )

@@ -22,62 +22,77 @@ def log_replay_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_text_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed counters per distinct record, with a flag for malformed text."""
     return behavior_log.clean_text_counters(_log(spark, folder))
 
 
 def event_hour_bucket(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Hour bucket in epoch seconds per distinct record, time read in ``zone``."""
     return behavior_log.event_hour_bucket(_log(spark, folder), zone)
 
 
 def event_hour_of_day(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Hour of day of each record's bucket in ``zone``."""
     return behavior_log.event_hour_of_day(_log(spark, folder), zone)
 
 
 def event_day(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Day (yyyy-MM-dd) of each record's bucket in ``zone``."""
     return behavior_log.event_day(_log(spark, folder), zone)
 
 
 def event_time_label(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Date-time label of each record's bucket in ``zone``; '' for bucket 0."""
     return behavior_log.event_time_label(_log(spark, folder), zone)
 
 
 def behavior_log_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct records the hourly job cannot use, with reasons."""
     return behavior_log.validation(_log(spark, folder))
 
 
 def hourly_counts_by_user(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Usable distinct records counted per user and hour."""
     return behavior_log.hourly_counts(behavior_log.usable_parsed(_log(spark, folder), zone), "uid")
 
 
 def hourly_counts_by_article(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Usable distinct records counted per article and hour."""
     return behavior_log.hourly_counts(behavior_log.usable_parsed(_log(spark, folder), zone), "aid")
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event day, how late records arrive after their device time."""
     return behavior_log.late_arrivals(_log(spark, folder))
 
 
 def hot_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """User and article ids holding at least 1% of the distinct records."""
     return behavior_log.hot_keys(_log(spark, folder))
 
 
 def id_variant_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Ids that differ only by case, outer white space or character width."""
     return audience.id_variants(_log(spark, folder))
 
 
 def article_unique_viewers(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Exact distinct viewing users per article and day."""
     return audience.article_unique_viewers(_log(spark, folder), zone)
 
 
 def approx_article_unique_viewers(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Estimated distinct viewing users per article and day."""
     return audience.approx_article_unique_viewers(_log(spark, folder), zone)
 
 
 def approx_daily_active_users(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Estimated distinct users with a usable record per day."""
     return audience.approx_daily_active_users(_log(spark, folder), zone)
 
 
 def heavy_hitter_articles(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+    """Per day, articles drawing at least 1% of the day's views."""
     return audience.heavy_hitter_articles(_log(spark, folder), zone)
 
 
