@@ -25,7 +25,7 @@ from dayfold.llm.staging import documents, fold, stage
 from dayfold.llm.words import LOWER, SPACE, Block, blocks
 
 DEPTH = 5
-LIMIT = 1 << 19
+LIMIT = 1 << 18
 FOLDS = 10
 END = 10
 END_WORD = np.uint64(1)
