@@ -26,7 +26,6 @@ from dayfold.llm.components import components
 from dayfold.llm.staging import attach, documents, stage
 from dayfold.llm.words import mix, shingle_sets
 
-SHARED = 3
 GROUP_BITS = 10
 QUERIES = 4096
 COMMON = 1 << 17
@@ -37,6 +36,11 @@ def needed(n: int, percent: int) -> int:
     return -(-percent * n // 100)
 
 
+def in_common(n: int) -> int:
+    """How many of their first shingles similar sets of at least ``n`` share; longer beginnings are compared to be sure of it."""
+    return max(min(3, n), n // 16)
+
+
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Up to ``COMMON`` shingles that many documents have, sorted.
 
@@ -57,26 +61,32 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, size: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``doc_id, n, whole, lowest, leading``: set size, a digest of the set, its lowest hash and its first shingles."""
+    """What is needed to find a document's like: ``doc_id, n, least, whole, lowest, leading``.
+
+    ``n`` is the size of its set, ``whole`` a digest of it, ``lowest`` its lowest hash,
+    and ``least`` how many of its first shingles, ``leading``, any similar set has
+    among its own first.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(common)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = shared.value
         for batch in batches:
-            n, whole, lowest, leading = [], [], [], []
+            n, least, whole, lowest, leading = [], [], [], [], []
             for found in shingle_sets(batch["text"], size):
-                least = needed(len(found), percent)
+                smallest = needed(len(found), percent)
                 n.append(len(found))
+                least.append(in_common(smallest))
                 whole.append(np.array([found.sum(), mix(found).sum(), len(found)], dtype=np.uint64).tobytes())
                 lowest.append(int(found[:1].astype(np.int64).sum()))
                 if len(common) and len(found):
                     often = common[np.minimum(np.searchsorted(common, found), len(common) - 1)] == found
                     found = np.concatenate([found[~often], found[often]])
-                leading.append(found[: len(found) - least + min(SHARED, least)].astype(np.int64))
-            columns = [batch["doc_id"], pa.array(n, pa.int64()), pa.array(whole, pa.binary()), pa.array(lowest, pa.int64()), pa.array(leading, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "whole", "lowest", "leading"])
+                leading.append(found[: len(found) - smallest + in_common(len(found))].astype(np.int64))
+            columns = [batch["doc_id"], pa.array(n, pa.int64()), pa.array(least, pa.int64()), pa.array(whole, pa.binary()), pa.array(lowest, pa.int64()), pa.array(leading, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "least", "whole", "lowest", "leading"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, whole binary, lowest long, leading array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, least long, whole binary, lowest long, leading array<long>")
 
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
@@ -122,20 +132,22 @@ def links_within(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 def find_links(docs: DataFrame, different: DataFrame, size: int, percent: int) -> DataFrame:
     """Edges that connect all similar documents among ``different``, rows of :func:`sketch` with one row for each set."""
     order = different.repartitionByRange("lowest", "whole").sortWithinPartitions("lowest", "whole")
-    own = F.shiftright(F.monotonically_increasing_id(), GROUP_BITS)
-    grouped = stage(order.select("doc_id", own.alias("own"), F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)).alias("least"), "leading"), "groups")
-    tokens = grouped.select("doc_id", "own", "least", F.explode("leading").alias("token"))
+    order = stage(order.select(F.monotonically_increasing_id().alias("place"), "doc_id", "least", "leading"), "groups")
+    group = F.shiftright("place", GROUP_BITS)
+    tokens = order.select("place", F.explode("leading").alias("token"))
     repeated = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("token")
     tokens = stage(tokens.join(repeated, "token"), "shared-shingles")
 
-    matrix = tokens.groupBy("token", F.col("own").alias("group")).agg(F.count(F.lit(1)).alias("holders"))
-    met = tokens.join(matrix, "token").where("own < group or own = group and holders > 1")
-    open_groups = met.groupBy("doc_id", "own", "group").agg(F.count(F.lit(1)).alias("hits"), F.first("least").alias("least")).where("hits >= least")
-    open_groups = stage(open_groups.select("doc_id", "own", "group"), "open-groups")
+    matrix = tokens.groupBy("token", group.alias("group")).agg(F.count(F.lit(1)).alias("holders"))
+    met = tokens.join(matrix, "token").where((group < F.col("group")) | (group == F.col("group")) & (F.col("holders") > 1))
+    hits = met.groupBy("place", "group").agg(F.count(F.lit(1)).alias("hits"))
+    open_groups = hits.join(order.select("place", "doc_id", "least"), "place").where("hits >= least").select("doc_id", group.alias("own"), "group")
+    open_groups = stage(open_groups, "open-groups")
 
     queries = open_groups.where("own < group").select("doc_id", "group")
     wanted = open_groups.select("group").distinct()
-    members = tokens.select("doc_id", F.col("own").alias("group")).distinct().join(wanted, "group")
+    able = tokens.groupBy("place").agg(F.count(F.lit(1)).alias("hits")).join(order.select("place", "doc_id", "least"), "place").where("hits >= least")
+    members = able.select("doc_id", group.alias("group")).join(wanted, "group")
     parts = queries.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / QUERIES).cast("int").alias("parts"))
     queries = queries.join(parts, "group").select("doc_id", "group", F.pmod(F.xxhash64("doc_id"), "parts").cast("int").alias("part"), F.lit(False).alias("member"))
     last = F.coalesce("parts", F.lit(1)) - 1
