@@ -28,7 +28,7 @@ from dayfold.llm.words import mix, shingle_sets
 
 GROUP_BITS = 10
 QUERIES = 4096
-COMMON = 1 << 17
+COMMON = 1 << 18
 
 
 def needed(n: int, percent: int) -> int:
@@ -44,7 +44,7 @@ def in_common(n: int) -> int:
 def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
     """Up to ``COMMON`` shingles that many documents have, sorted.
 
-    A shingle is counted where at least one in 500 documents of a batch has it.
+    A shingle is counted where at least one in 2500 documents of a batch has it, and four at least.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +52,7 @@ def common_shingles(docs: DataFrame, size: int) -> np.ndarray:
             found = np.sort(np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch["text"], size)]))
             at = np.flatnonzero(np.append(True, found[1:] != found[:-1])) if len(found) else np.zeros(0, np.int64)
             n = np.diff(np.append(at, len(found)))
-            often = n >= max(8, len(batch) // 500)
+            often = n >= max(4, len(batch) // 2500)
             yield pa.RecordBatch.from_arrays([pa.array(found[at[often]].astype(np.int64)), pa.array(n[often])], ["shingle", "n"])
 
     counts = docs.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
