@@ -62,7 +62,7 @@ def user_days_active(user_daily: DataFrame) -> DataFrame:
 
 
 # A day text must be zero-padded yyyy-MM-dd to count as a calendar date.
-PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+PADDED_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def user_active_streaks(user_daily: DataFrame) -> DataFrame:

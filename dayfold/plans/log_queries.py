@@ -224,5 +224,5 @@ WITH a AS (SELECT day_time, aid, SUM(view) AS views FROM ({USABLE_LOG_SQL}) u GR
 t AS (SELECT day_time, SUM(views) AS total FROM a GROUP BY day_time)
 SELECT a.day_time, a.aid, CAST(a.views AS BIGINT) AS views_estimate
 FROM a JOIN t ON a.day_time IS NOT DISTINCT FROM t.day_time
-WHERE t.total > 0 AND a.views >= 0.01 * t.total
+WHERE a.views >= 0.01 * t.total
 """

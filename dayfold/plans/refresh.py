@@ -68,8 +68,9 @@ def refresh_targets(
 ) -> RefreshReport:
     """Replace the targets with fresh rollups of the given hourly frames.
 
-    Either grain may be skipped by passing ``None``.  Inputs are analysed
-    (resolved) before any write.
+    Either grain may be skipped by passing ``None``.  Rows of both grains are
+    computed and checked before either target is touched, so bad input leaves
+    both as they were.
     """
     session.ensure_checkpointing(spark)
     computed = {}
@@ -78,11 +79,13 @@ def refresh_targets(
             _resolve(hourly)
             computed[grain] = rollup.rollup_for_grain(hourly, grain)
     report = RefreshReport(None, None, {})
+    ready = []
     for grain, target in (("uid", user_target), ("aid", article_target)):
-        if grain not in computed:
-            continue
-        rows = computed[grain].checkpoint(eager=True)
-        daily_targets.replace_all(target, rows)
+        if grain in computed:
+            rows = computed[grain].checkpoint(eager=True)
+            ready.append((grain, target, rows, daily_targets.prepared_rows(target, rows).checkpoint(eager=True)))
+    for grain, target, rows, checked in ready:
+        daily_targets.replace_all(target, checked, stored=True)
         name = target.table if isinstance(target, daily_targets.JdbcTarget) else target.name
         count = daily_targets.row_count(spark, target).collect()[0]["row_count"]
         report.row_counts[name] = count

@@ -141,9 +141,9 @@ def _partition_overwrite(spark: SparkSession, mode: str):
         spark.conf.set(key, before)
 
 
-def replace_all(target, daily: DataFrame, spark: SparkSession | None = None) -> None:
+def replace_all(target, daily: DataFrame, spark: SparkSession | None = None, stored: bool = False) -> None:
     """Full refresh: the target afterwards holds exactly these rows."""
-    rows = prepared_rows(target, daily)
+    rows = daily if stored else prepared_rows(target, daily)
     if isinstance(target, JdbcTarget):
         _jdbc_write(target, rows, "overwrite")
         return

@@ -21,7 +21,7 @@ SEPARATOR = "\u0001"
 NULL_TEXT = "null"
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
 # A counter field: an optionally signed run of ASCII digits.
-COUNTER_FIELD = r"^[+-]?[0-9]+$"
+COUNTER_FIELD = r"^[+-]?[0-9]+\z"
 
 
 def to_lines(daily: DataFrame, id_col: str) -> DataFrame:

@@ -58,10 +58,9 @@ def merge_batch(changed: DataFrame, table: KeyedTable) -> None:
     spark = changed.sparkSession
     changed = changed.select(*table.columns)
     current = read(spark, table)
-    touched_days = changed.select(F.col("day_time").alias("touched_day")).distinct()
-    in_touched = current.join(
-        touched_days, current["day_time"].eqNullSafe(touched_days["touched_day"]), "left_semi"
-    )
+    days = [row["day_time"] for row in changed.select("day_time").distinct().collect()]
+    touched = F.col("day_time").isin([day for day in days if day is not None])
+    in_touched = current.where(touched | F.col("day_time").isNull() if None in days else touched)
     changed_keys = changed.select(*[F.col(k).alias(f"changed_{k}") for k in table.keys])
     condition = F.lit(True)
     for key in table.keys:
@@ -100,5 +99,5 @@ def persisted(apply):
         finally:
             batch.unpersist()
 
-    return apply
+    return run
 

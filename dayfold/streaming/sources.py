@@ -2,16 +2,9 @@
 
 The log is read with its declared schema from a folder (or glob) of Parquet
 files; each new file is picked up once, and progress is kept in the query's
-checkpoint.  Copies of a record are dropped by ``log_id`` inside a watermark
-on ``received_at``: a redelivered copy repeats the original's ``received_at``,
-so it either meets the original in the de-duplication state or arrives behind
-the watermark and is discarded as late.  State therefore stays bounded by the
-arrival window instead of growing with every ``log_id`` ever seen.
-
-This relies on files reaching the stream in arrival order, give or take
-``ARRIVAL_BOUND``: a file whose records are older than that when it is
-picked up would be treated as late.  Collectors that deliver files out of
-order need a wider bound.
+checkpoint.  Copies of a record are dropped by ``log_id`` alone, so a record is
+kept however late or out of order its file is delivered.  The state holds every
+``log_id`` seen; keep it in the RocksDB state store for long-running jobs.
 """
 
 from __future__ import annotations
@@ -23,9 +16,6 @@ from dayfold.functions import event_time
 from dayfold.operators import behavior_log
 from dayfold.schemas import BEHAVIOR_LOG, LOG_COLUMNS
 
-# How far behind the newest arrival a first delivery may still arrive.
-ARRIVAL_BOUND = "24 hours"
-
 
 def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(BEHAVIOR_LOG)
@@ -34,9 +24,9 @@ def read_log_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def dedup_stream(stream: DataFrame, arrival_bound: str = ARRIVAL_BOUND) -> DataFrame:
+def dedup_stream(stream: DataFrame) -> DataFrame:
     """One row per ``log_id`` across the whole stream (see module notes)."""
-    return stream.withWatermark("received_at", arrival_bound).dropDuplicatesWithinWatermark(["log_id"])
+    return stream.dropDuplicates(["log_id"])
 
 
 def parsed_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:

@@ -56,7 +56,7 @@ def test_heavy_hitters_cover_every_article_over_one_percent(spark, odd_folder):
     for day, articles in per_day.items():
         total = sum(articles.values())
         for aid, views in articles.items():
-            if total and views >= 0.01 * total:
+            if views >= 0.01 * total:
                 assert abs(got[(day, aid)] - views) <= 0.001 * total
             if views < 0.009 * total:
                 assert (day, aid) not in got

@@ -1,12 +1,16 @@
 """Streaming jobs: redelivered copies, late records, restarts and the publish rule."""
 
 import datetime
+import os
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from dayfold.operators import behavior_log
 from dayfold.schemas import BEHAVIOR_LOG
-from dayfold.streaming import jobs, merge_sink
+from dayfold.streaming import jobs, merge_sink, sources
 
 
 def at(hour, minute=0):
@@ -115,3 +119,24 @@ def test_windowed_counts_close_hours_and_drop_later_records(spark, scratch):
     # arrives after the watermark passed its hour and is dropped.
     assert closed[("a1", 10)] == 2
     assert ("a1", 22) not in closed
+
+
+def test_records_survive_files_delivered_out_of_order(spark, odd_folder, scratch):
+    log = spark.read.parquet(f"{odd_folder}/behavior_log.parquet").toPandas()
+    folder = f"{scratch}/log"
+    os.makedirs(folder)
+    size = -(-len(log) // 6)
+    for part, start in enumerate([3, 0, 5, 1, 4, 2]):
+        rows = log.iloc[start * size : (start + 1) * size]
+        pq.write_table(pa.Table.from_pandas(rows, preserve_index=False), f"{folder}/{part}.parquet", coerce_timestamps="us")
+    stream = sources.dedup_stream(sources.read_log_stream(spark, folder, max_files_per_trigger=1))
+    query = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/checkpoint")
+    query.trigger(availableNow=True).start().awaitTermination()
+    kept = [row["log_id"] for row in spark.read.parquet(f"{scratch}/out").select("log_id").collect()]
+    assert sorted(kept) == sorted(log["log_id"].unique())
+
+
+def test_a_failed_read_is_not_a_missing_table(spark, scratch):
+    assert not jobs._exists(spark, jobs.hourly_table(f"{scratch}/nothing", "uid"))
+    with pytest.raises(Exception):
+        jobs._exists(spark, jobs.hourly_table("nosuchscheme://host/table", "uid"))

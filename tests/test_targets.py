@@ -56,6 +56,17 @@ def test_counter_beyond_32_bits_fails_the_load(spark, scratch):
         refresh.refresh_targets(spark, hourly(spark, "uid", rows), None, target, None)
 
 
+def test_a_failed_load_leaves_both_targets_as_they_were(spark, scratch):
+    users, articles = table(scratch, "safe_users", "uid"), table(scratch, "safe_articles", "aid")
+    good, bad = [("u", 1, 2, 2, "2025-03-01", 1)], [("u", 0, 2147483647, 1, "2025-03-01", 1)]
+    refresh.refresh_targets(spark, hourly(spark, "uid", good), hourly(spark, "aid", good), users, articles)
+    before = stored(spark, users), stored(spark, articles)
+    for user_rows, article_rows in ((bad, good), (good * 2, bad)):
+        with pytest.raises(Exception, match="INT range"):
+            refresh.refresh_targets(spark, hourly(spark, "uid", user_rows), hourly(spark, "aid", article_rows), users, articles)
+        assert (stored(spark, users), stored(spark, articles)) == before
+
+
 def test_empty_input_gives_an_empty_existing_target(spark, scratch):
     target = table(scratch, "empty_target", "uid")
     refresh.refresh_targets(spark, hourly(spark, "uid", []), None, target, None)
