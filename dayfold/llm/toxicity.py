@@ -56,13 +56,18 @@ def _features(texts: pa.Array) -> Iterator[tuple]:
         yield block, np.concatenate(found).astype(np.int64), np.concatenate(of)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rate: float = 1.0, l1: float = 4.0, l2: float = 1.0, epochs: int = 3) -> np.ndarray:
-    """Weights after going over the texts ``epochs`` times, one text at a time."""
+def fit(texts: pa.Array, toxic: np.ndarray, rate: float = 1.0, l1: float = 10.0, l2: float = 1.0, epochs: int = 3) -> np.ndarray:
+    """Weights after going over the texts ``epochs`` times, one text at a time.
+
+    Toxic texts are rare, so each weighs as much as the square root of the number
+    of others to each of them; otherwise doubtful ones would all pass as clean.
+    """
     rows = []
     for block, features, doc in _features(texts):
         pairs = distinct(doc.astype(np.int64) << BITS | features)
         rows += np.split((pairs & ((1 << BITS) - 1)).astype(np.int32), np.searchsorted(pairs >> BITS, np.arange(1, len(block.rows))))
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
+    rare = max(1.0, np.sqrt((toxic == 0).sum() / max(1, (toxic == 1).sum())))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2))
@@ -72,6 +77,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rate: float = 1.0, l1: float = 4.0,
             at = np.append(features, 1 << BITS)
             w = weights(z[at], n[at])
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
+            g *= rare if label else 1
             z[at] += g - (np.sqrt(n[at] + g * g) - np.sqrt(n[at])) / rate * w
             n[at] += g * g
     return weights(z, n)
