@@ -84,10 +84,14 @@ def wall_seconds(text: Column) -> Column:
 
 
 def wall_to_instant(wall: Column, zone: str) -> Column:
-    """Epoch seconds of a wall time (as from :func:`wall_seconds`) local to ``zone``."""
+    """Epoch seconds of a wall time (as from :func:`wall_seconds`) local to ``zone``.
+
+    NULL for a time that the zone's clocks skip when they are put forward.
+    """
     if _is_utc(zone):
         return wall
-    return F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall), F.lit(zone)))
+    instant = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall), F.lit(zone)))
+    return F.when(instant_to_wall(instant, zone) == wall, instant)
 
 
 def instant_seconds(text: Column, zone: str = "UTC") -> Column:

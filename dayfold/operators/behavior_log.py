@@ -56,10 +56,6 @@ def dedup_values(rows: DataFrame, keys: list[str], values: dict[str, Column]) ->
     return projected.groupBy(*keys).agg(*[F.max(name).alias(name) for name in values])
 
 
-def parsed_counter_columns() -> list[Column]:
-    return [counters.parse_counter(F.col(c)).alias(c) for c in TEXT_COUNTERS]
-
-
 def parsed_counter_values() -> dict[str, Column]:
     return {c: counters.parse_counter(F.col(c)) for c in TEXT_COUNTERS}
 
@@ -130,21 +126,16 @@ def validation(log: DataFrame, zone: str = "UTC") -> DataFrame:
 
 
 def tagged_records(log: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Every distinct record with its stored columns and its reasons."""
-    checked = dedup_values(log, list(LOG_COLUMNS), problem_values(zone))
-    return checked.select(*LOG_COLUMNS, reasons_from_values().alias("reasons"))
-
+    """Every distinct record: its stored columns, ``reasons`` and the parsed values.
 
-def split_usable(log: DataFrame, zone: str = "UTC") -> tuple[DataFrame, DataFrame]:
-    """(usable records, quarantined records with ``reasons``), one row per log_id.
-
-    Both outputs come from one de-duplicated frame, so every distinct
-    ``log_id`` lands in exactly one of them.
+    The values are ``parsed_publish``, ``parsed_view``, ``parsed_comment`` and
+    ``hour_bucket``; a value that could not be parsed is NULL and named in ``reasons``.
     """
-    tagged = tagged_records(log, zone)
-    usable = tagged.where(F.size("reasons") == 0).select(*LOG_COLUMNS)
-    quarantined = tagged.where(F.size("reasons") > 0)
-    return usable, quarantined
+    values = {f"parsed_{c}": counters.parse_counter(F.col(c)) for c in TEXT_COUNTERS}
+    values["hour_bucket"] = event_time.hour_bucket(F.col("behavior_time"), zone)
+    checked = dedup_values(log, list(LOG_COLUMNS), values)
+    tagged = F.array(*[F.when(F.col(value).isNull(), F.lit(reason)) for reason, value in zip(REASONS, values)])
+    return checked.withColumn("reasons", F.filter(tagged, lambda r: r.isNotNull()))
 
 
 def usable_parsed(log: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -170,15 +161,16 @@ def usable_parsed(log: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def parsed_to_usable(clean: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Parse an already de-duplicated, usable log into the columns of :func:`usable_parsed`."""
-    bucket = event_time.hour_bucket(F.col("behavior_time"), zone)
-    parsed = clean.select("log_id", "uid", "aid", *parsed_counter_columns(), bucket.alias("hour_bucket"))
-    return parsed.withColumns(
-        {
-            "day_time": event_time.event_day(F.col("hour_bucket"), zone),
-            "hour_time": event_time.hour_of_day(F.col("hour_bucket"), zone),
-        }
+def usable_from_tagged(tagged: DataFrame, zone: str = "UTC") -> DataFrame:
+    """The columns of :func:`usable_parsed` from usable rows of :func:`tagged_records`, without parsing again."""
+    return tagged.select(
+        "log_id",
+        "uid",
+        "aid",
+        *[F.col(f"parsed_{c}").alias(c) for c in TEXT_COUNTERS],
+        "hour_bucket",
+        event_time.event_day(F.col("hour_bucket"), zone).alias("day_time"),
+        event_time.hour_of_day(F.col("hour_bucket"), zone).alias("hour_time"),
     )
 
 

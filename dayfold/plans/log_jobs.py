@@ -35,7 +35,11 @@ from dayfold.schemas import BEHAVIOR_LOG, LOG_COLUMNS, hourly_columns
 from dayfold.sinks.layout import rebalanced
 from dayfold.sources import tables
 
-CHECKED_LOG = T.StructType(BEHAVIOR_LOG.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
+CHECKED_LOG = T.StructType(
+    BEHAVIOR_LOG.fields
+    + [T.StructField(f"parsed_{c}", T.LongType()) for c in behavior_log.TEXT_COUNTERS]
+    + [T.StructField("hour_bucket", T.LongType()), T.StructField("reasons", T.ArrayType(T.StringType()))]
+)
 USABLE = "usable"
 QUARANTINE = "quarantine"
 
@@ -63,24 +67,27 @@ class LogLayout:
 
 
 def write_checked_records(log: DataFrame, layout: LogLayout, zone: str = "UTC") -> None:
-    """Tag, de-duplicate and write every record once, split by status."""
+    """Tag, de-duplicate and write every record once, split by status.
+
+    Records are written from where the de-duplication left them: its shuffle is
+    by ``log_id`` and spreads evenly, while ``status`` has only two values.
+    """
     tagged = behavior_log.tagged_records(log, zone)
     status = F.when(F.size("reasons") == 0, F.lit(USABLE)).otherwise(F.lit(QUARANTINE))
-    checked = rebalanced(tagged.withColumn("status", status), "status")
-    checked.write.mode("overwrite").partitionBy("status").parquet(layout.records)
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(layout.records)
 
 
-def read_clean(spark: SparkSession, layout: LogLayout) -> DataFrame:
-    return spark.read.schema(CHECKED_LOG).parquet(layout.clean).select(*LOG_COLUMNS)
+def read_usable(spark: SparkSession, layout: LogLayout, zone: str = "UTC") -> DataFrame:
+    """The clean records with the values parsed when they were written."""
+    return behavior_log.usable_from_tagged(spark.read.schema(CHECKED_LOG).parquet(layout.clean), zone)
 
 
 def read_quarantine(spark: SparkSession, layout: LogLayout) -> DataFrame:
     return spark.read.schema(CHECKED_LOG).parquet(layout.quarantine)
 
 
-def write_hourly(clean: DataFrame, layout: LogLayout, zone: str = "UTC") -> None:
+def write_hourly(usable: DataFrame, layout: LogLayout) -> None:
     """Aggregate the clean records per user and per article hour; replace those days."""
-    usable = behavior_log.parsed_to_usable(clean, zone)
     for grain in ("uid", "aid"):
         hourly = behavior_log.hourly_counts(usable, grain)
         (
@@ -109,7 +116,7 @@ def read_hourly(spark: SparkSession, layout: LogLayout, grain: str) -> DataFrame
 
 def run_log_to_hourly(spark: SparkSession, log: DataFrame, layout: LogLayout, zone: str = "UTC") -> None:
     write_checked_records(log, layout, zone)
-    write_hourly(read_clean(spark, layout), layout, zone)
+    write_hourly(read_usable(spark, layout, zone), layout)
 
 
 def log_to_hourly_tables(spark: SparkSession, folder: str, zone: str = "UTC", out: str | None = None) -> DataFrame:
@@ -129,26 +136,24 @@ def behavior_log_quarantine(spark: SparkSession, folder: str, out: str | None =
 
 
 def log_to_daily_tables(
-    spark: SparkSession, folder: str, zone: str = "UTC", out: str | None = None
+    spark: SparkSession, folder: str, zone: str = "UTC", out: str | None = None, user_target=None, article_target=None
 ) -> DataFrame:
-    """Behaviour log through the hourly grain to both daily targets.
+    """Behaviour log through the hourly grain, replacing both daily targets.
 
     The log is checked and split once (clean table and quarantine); the
     hourly counters are aggregated from the clean table and rolled up to days
     in the same plan, so the article publish rule sees hourly rows without
     the hourly tables being written.
     """
-    root = out or session.fresh_folder(spark, "log-to-daily")
-    layout = LogLayout(root)
+    layout = LogLayout(out or session.fresh_folder(spark, "log-to-daily"))
     write_checked_records(tables.read_log(spark, folder), layout, zone)
-    usable = behavior_log.parsed_to_usable(read_clean(spark, layout), zone)
-    suffix = root.rstrip("/").rsplit("-", 1)[-1]
+    usable = read_usable(spark, layout, zone)
     report = refresh.refresh_targets(
         spark,
         behavior_log.hourly_counts(usable, "uid"),
         behavior_log.hourly_counts(usable, "aid"),
-        refresh.TableTarget(f"daily_uid_{suffix}", f"{root}/daily_uid", "uid"),
-        refresh.TableTarget(f"daily_aid_{suffix}", f"{root}/daily_aid", "aid"),
+        user_target or refresh.default_target(spark, refresh.USER_TARGET, "uid"),
+        article_target or refresh.default_target(spark, refresh.ARTICLE_TARGET, "aid"),
     )
     return report.rows()
 

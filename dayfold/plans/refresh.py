@@ -15,6 +15,7 @@ because every load is a full replacement.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from dataclasses import dataclass
 
@@ -54,9 +55,9 @@ class RefreshReport:
 
 
 def default_target(spark: SparkSession, name: str, id_col: str, layout: str = "database") -> TableTarget:
-    """A target named ``name`` in a stable folder under the shared root."""
-    root = session.shared_root(spark)
-    return TableTarget(name, f"{root}/dayfold/targets/{name}", id_col, layout)
+    """A target named ``name`` in the session's warehouse, where tables outlive the session."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return TableTarget(name, f"{warehouse}/{name}", id_col, layout)
 
 
 def refresh_targets(
@@ -127,17 +128,21 @@ def daily_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_refresh(spark: SparkSession, folder: str, user_target=None, article_target=None) -> DataFrame:
-    """Rebuild both daily targets from both hourly tables; returns the rows written."""
+    """Rebuild both daily targets from both hourly tables in a folder; returns the rows written."""
+    user_hourly, article_hourly = (tables.read_hourly(spark, folder, grain) for grain in ("uid", "aid"))
+    return _refresh_both(spark, user_hourly, article_hourly, user_target, article_target)
+
+
+def refresh_from_catalog(spark: SparkSession, user_table: str, article_table: str, user_target=None, article_target=None) -> DataFrame:
+    """Rebuild both daily targets from two hourly tables of the catalog, given by name; returns the rows written."""
+    user_hourly, article_hourly = (tables.catalog_table_scan(spark, name) for name in (user_table, article_table))
+    return _refresh_both(spark, user_hourly, article_hourly, user_target, article_target)
+
+
+def _refresh_both(spark: SparkSession, user_hourly: DataFrame, article_hourly: DataFrame, user_target, article_target) -> DataFrame:
     user_target = user_target or default_target(spark, USER_TARGET, "uid")
     article_target = article_target or default_target(spark, ARTICLE_TARGET, "aid")
-    report = refresh_targets(
-        spark,
-        tables.read_hourly(spark, folder, "uid"),
-        tables.read_hourly(spark, folder, "aid"),
-        user_target,
-        article_target,
-    )
-    return report.rows()
+    return refresh_targets(spark, user_hourly, article_hourly, user_target, article_target).rows()
 
 
 def user_daily_refresh(spark: SparkSession, folder: str, target=None) -> DataFrame:
@@ -174,7 +179,7 @@ def write_partitioned(spark: SparkSession, user_rows: DataFrame, article_rows: D
 def partitioned_daily_write(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
     """Both rollups written as tables partitioned by ``day_time``, read back."""
     location = location or session.fresh_folder(spark, "partitioned-daily")
-    suffix = location.rstrip("/").rsplit("-", 1)[-1]
+    suffix = hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:12]
     user_target = TableTarget(f"daily_uid_{suffix}", f"{location}/daily_uid", "uid", "rollup")
     article_target = TableTarget(f"daily_aid_{suffix}", f"{location}/daily_aid", "aid", "rollup")
     user = rollup.user_daily_rollup(tables.read_hourly(spark, folder, "uid"))

@@ -12,10 +12,11 @@ Two kinds are supported:
   refresh, append and counting; day-level replacement needs a database MERGE
   and is not offered.
 
-Stored rows follow the database layout: ids and days as text of at most 255
-characters, counters as 32-bit INT, and a NULL id or day stored as the text
-``null``.  A counter outside the INT range fails the load instead of
-wrapping.
+Stored rows follow the database layout: ids and days as text, counters as
+32-bit INT, and a NULL id or day stored as the text ``null``.  A counter
+outside the INT range fails the load instead of wrapping.  Catalog tables
+hold texts of any length; a database table's columns have the target's
+``text_width``.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ class TableTarget:
 
 @dataclass(frozen=True)
 class JdbcTarget:
-    """A database table reached through a JDBC URL."""
+    """A database table reached through a JDBC URL; ``text_width`` is the longest id or day that it can hold."""
 
     url: str
     table: str
@@ -63,6 +64,7 @@ class JdbcTarget:
     properties: dict = field(default_factory=dict)
     batch_size: int = 10000
     max_connections: int = 32
+    text_width: int = 255
 
 
 def checked_int(value: Column, name: str) -> Column:
@@ -142,21 +144,19 @@ def _partition_overwrite(spark: SparkSession, mode: str):
 
 
 def replace_all(target, daily: DataFrame, spark: SparkSession | None = None, stored: bool = False) -> None:
-    """Full refresh: the target afterwards holds exactly these rows."""
+    """Full refresh: the target afterwards holds exactly these rows.
+
+    A catalog table keeps its entry and layout; only its contents are replaced.
+    ``daily`` must not read the target.
+    """
     rows = daily if stored else prepared_rows(target, daily)
     if isinstance(target, JdbcTarget):
         _jdbc_write(target, rows, "overwrite")
         return
     spark = spark or daily.sparkSession
+    ensure_table(spark, target)
     with _partition_overwrite(spark, "static"):
-        (
-            rebalanced(rows, "day_time")
-            .write.mode("overwrite")
-            .format("parquet")
-            .partitionBy("day_time")
-            .option("path", target.path)
-            .saveAsTable(target.name)
-        )
+        rebalanced(rows, "day_time").write.mode("overwrite").insertInto(target.name)
 
 
 def append(target, daily: DataFrame, stored: bool = False) -> None:
@@ -230,8 +230,8 @@ def row_count(spark: SparkSession, target, label: str | None = None) -> DataFram
 
 
 def _jdbc_write(target: JdbcTarget, rows: DataFrame, mode: str) -> None:
-    ddl = f"{target.id_col} VARCHAR(255), " + ", ".join(f"{c} INT" for c in DAILY_VALUES)
-    ddl += ", day_time VARCHAR(255)"
+    text = f"VARCHAR({target.text_width})"
+    ddl = f"{target.id_col} {text}, " + ", ".join(f"{c} INT" for c in DAILY_VALUES) + f", day_time {text}"
     props = {
         **target.properties,
         "batchsize": str(target.batch_size),

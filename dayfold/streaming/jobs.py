@@ -3,6 +3,9 @@
 Every job reads the log as a file stream with its declared schema, keeps its
 progress in a checkpoint folder, and runs until the available input is
 processed (``availableNow``), so the same code serves a continuous trigger.
+Given a ``root`` folder, a job keeps its output and progress there and a later
+call goes on where the last one stopped; ``max_files_per_trigger`` bounds what
+one micro-batch reads, also on a first start with a long backlog.
 
 * hourly and daily counters: update-mode aggregation merged into a keyed,
   day-partitioned table (:mod:`dayfold.streaming.merge_sink`);
@@ -137,6 +140,11 @@ def run_merged(aggregated: DataFrame, table: KeyedTable, checkpoint: str, extra_
     return query
 
 
+def job_layout(spark: SparkSession, name: str, root: str | None) -> StreamLayout:
+    """Folders under ``root``, where a later call resumes, or new ones for a single run."""
+    return StreamLayout(root or session.fresh_folder(spark, name))
+
+
 def log_source(spark: SparkSession, folder: str) -> str:
     """The stored log as a streaming path (a glob on the one Parquet table)."""
     return tables.table_path(folder, "behavior_log*")
@@ -162,12 +170,14 @@ def stream_hourly_counts(spark: SparkSession, log_path: str, layout: StreamLayou
 
 
 def stream_daily_rollup(spark: SparkSession, log_path: str, layout: StreamLayout, id_col: str,
-                        zone: str = "UTC", extra_sink=None, table: KeyedTable | None = None) -> KeyedTable:
+                        zone: str = "UTC", extra_sink=None, table: KeyedTable | None = None,
+                        max_files_per_trigger: int | None = None) -> KeyedTable:
+    """Daily counters per id kept in ``table``; resumes like :func:`stream_hourly_counts`."""
     session.ensure_checkpointing(spark)
     table = table or daily_table(layout.output, id_col)
     if not _exists(spark, table):
         merge_sink.initialise(spark, table)
-    stream = sources.read_log_stream(spark, log_path)
+    stream = sources.read_log_stream(spark, log_path, max_files_per_trigger)
     usable = sources.usable_stream(stream, zone)
     run_merged(daily_aggregate(usable, id_col, cap_publish=(id_col == "aid")), table, layout.checkpoint, extra_sink)
     return table
@@ -183,27 +193,31 @@ def _exists(spark: SparkSession, table: KeyedTable) -> bool:
         return False
 
 
-def streaming_hourly_user_counts(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    layout = StreamLayout(session.fresh_folder(spark, "stream-hourly-uid"))
-    table = stream_hourly_counts(spark, log_source(spark, folder), layout, "uid", zone)
+def streaming_hourly_user_counts(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    layout = job_layout(spark, "stream-hourly-uid", root)
+    table = stream_hourly_counts(spark, log_source(spark, folder), layout, "uid", zone, max_files_per_trigger=max_files_per_trigger)
     return merge_sink.read(spark, table)
 
 
-def streaming_hourly_article_counts(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    layout = StreamLayout(session.fresh_folder(spark, "stream-hourly-aid"))
-    table = stream_hourly_counts(spark, log_source(spark, folder), layout, "aid", zone)
+def streaming_hourly_article_counts(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
+                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    layout = job_layout(spark, "stream-hourly-aid", root)
+    table = stream_hourly_counts(spark, log_source(spark, folder), layout, "aid", zone, max_files_per_trigger=max_files_per_trigger)
     return merge_sink.read(spark, table)
 
 
-def streaming_daily_user_rollup(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    layout = StreamLayout(session.fresh_folder(spark, "stream-daily-uid"))
-    table = stream_daily_rollup(spark, log_source(spark, folder), layout, "uid", zone)
+def streaming_daily_user_rollup(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
+                                max_files_per_trigger: int | None = None) -> DataFrame:
+    layout = job_layout(spark, "stream-daily-uid", root)
+    table = stream_daily_rollup(spark, log_source(spark, folder), layout, "uid", zone, max_files_per_trigger=max_files_per_trigger)
     return merge_sink.read(spark, table)
 
 
-def streaming_daily_article_rollup(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
-    layout = StreamLayout(session.fresh_folder(spark, "stream-daily-aid"))
-    table = stream_daily_rollup(spark, log_source(spark, folder), layout, "aid", zone)
+def streaming_daily_article_rollup(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
+                                   max_files_per_trigger: int | None = None) -> DataFrame:
+    layout = job_layout(spark, "stream-daily-aid", root)
+    table = stream_daily_rollup(spark, log_source(spark, folder), layout, "aid", zone, max_files_per_trigger=max_files_per_trigger)
     return merge_sink.read(spark, table)
 
 
@@ -212,24 +226,24 @@ ACTIVE_SCHEMA = T.StructType(
 )
 
 
-def streaming_active_users(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+def streaming_active_users(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Active users per day, recounted for the days each micro-batch touches."""
-    layout = StreamLayout(session.fresh_folder(spark, "stream-active-users"))
+    layout = job_layout(spark, "stream-active-users", root)
     daily = daily_table(layout.part("daily_uid"), "uid")
     active = KeyedTable(layout.output, ACTIVE_SCHEMA, ("day_time",))
-    merge_sink.initialise(spark, active)
+    if not _exists(spark, active):
+        merge_sink.initialise(spark, active)
 
     def recount(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(F.col("day_time").alias("touched_day")).distinct()
-        rows = merge_sink.read(batch.sparkSession, daily)
-        in_touched = rows.join(touched, rows["day_time"].eqNullSafe(touched["touched_day"]), "left_semi")
         counted = (
-            in_touched.groupBy("day_time")
+            merge_sink.read_days(daily, batch)
+            .groupBy("day_time")
             .agg(F.count_if(F.col("uid").isNotNull() & (F.col("behavior_total") > 0)).alias("active_users"))
         )
         merge_sink.merge_batch(counted, active)
 
-    stream_daily_rollup(spark, log_source(spark, folder), layout, "uid", zone, extra_sink=recount, table=daily)
+    stream_daily_rollup(spark, log_source(spark, folder), layout, "uid", zone, extra_sink=recount, table=daily, max_files_per_trigger=max_files_per_trigger)
     return merge_sink.read(spark, active).where(F.col("active_users") > 0)
 
 
@@ -245,10 +259,11 @@ def _append_stream(frame: DataFrame, layout: StreamLayout) -> None:
     query.awaitTermination()
 
 
-def streaming_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def streaming_log_dedup(spark: SparkSession, folder: str, root: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Each record once, appended to a Parquet sink as it arrives."""
-    layout = StreamLayout(session.fresh_folder(spark, "stream-dedup"))
-    stream = sources.read_log_stream(spark, log_source(spark, folder))
+    layout = job_layout(spark, "stream-dedup", root)
+    stream = sources.read_log_stream(spark, log_source(spark, folder), max_files_per_trigger)
     _append_stream(sources.dedup_stream(stream).select(*LOG_COLUMNS), layout)
     return spark.read.schema(BEHAVIOR_LOG).parquet(layout.output)
 
@@ -256,10 +271,11 @@ def streaming_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
 QUARANTINE_SCHEMA = T.StructType(BEHAVIOR_LOG.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
 
 
-def streaming_quarantine(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+def streaming_quarantine(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Unusable records with reasons, appended to their own sink, each once."""
-    layout = StreamLayout(session.fresh_folder(spark, "stream-quarantine"))
-    stream = sources.read_log_stream(spark, log_source(spark, folder))
+    layout = job_layout(spark, "stream-quarantine", root)
+    stream = sources.read_log_stream(spark, log_source(spark, folder), max_files_per_trigger)
     _append_stream(sources.quarantine_stream(stream, zone), layout)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.output)
 
@@ -297,10 +313,11 @@ def windowed_article_counts(parsed: DataFrame, lateness: str = "72 hours") -> Da
     )
 
 
-def streaming_windowed_counts_watermark(spark: SparkSession, folder: str, zone: str = "UTC") -> DataFrame:
+def streaming_windowed_counts_watermark(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
+                                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Closed hourly article windows; records later than the bound are dropped."""
-    layout = StreamLayout(session.fresh_folder(spark, "stream-windows"))
-    stream = sources.read_log_stream(spark, log_source(spark, folder))
+    layout = job_layout(spark, "stream-windows", root)
+    stream = sources.read_log_stream(spark, log_source(spark, folder), max_files_per_trigger)
     _append_stream(windowed_article_counts(sources.parsed_stream(stream, zone)), layout)
     schema = T.StructType(
         [

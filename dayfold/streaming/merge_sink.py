@@ -53,14 +53,17 @@ def read(spark: SparkSession, table: KeyedTable) -> DataFrame:
     return spark.read.schema(stored).parquet(table.path).select(*table.columns)
 
 
+def read_days(table: KeyedTable, changed: DataFrame) -> DataFrame:
+    """The stored rows of the days in ``changed``; only their partitions are read."""
+    days = [row["day_time"] for row in changed.select("day_time").distinct().collect()]
+    touched = F.col("day_time").isin([day for day in days if day is not None])
+    return read(changed.sparkSession, table).where(touched | F.col("day_time").isNull() if None in days else touched)
+
+
 def merge_batch(changed: DataFrame, table: KeyedTable) -> None:
     """Replace the changed keys' rows; keep every other row."""
-    spark = changed.sparkSession
     changed = changed.select(*table.columns)
-    current = read(spark, table)
-    days = [row["day_time"] for row in changed.select("day_time").distinct().collect()]
-    touched = F.col("day_time").isin([day for day in days if day is not None])
-    in_touched = current.where(touched | F.col("day_time").isNull() if None in days else touched)
+    in_touched = read_days(table, changed)
     changed_keys = changed.select(*[F.col(k).alias(f"changed_{k}") for k in table.keys])
     condition = F.lit(True)
     for key in table.keys:

@@ -36,6 +36,7 @@ def test_parse_counter(spark):
 
 # (text, zone, bucket, hour, day, label)
 TIME_CASES = [
+    ("2025-03-09 02:30:00", "America/New_York", None, None, None, None),  # skipped when clocks go forward
     (" 2015-01-09  16:03:41", "UTC", 1420819200, 16, "2015-01-09", "2015-01-09 16:00:00"),
     (" 2015-01-09  16:03:41", "Asia/Shanghai", 1420790400, 16, "2015-01-09", "2015-01-09 16:00:00"),
     (" 2015-01-09  16:03:41", "Asia/Kolkata", 1420797600, 15, "2015-01-09", "2015-01-09 15:30:00"),

@@ -1,14 +1,16 @@
 """Streaming jobs: redelivered copies, late records, restarts and the publish rule."""
 
+import contextlib
 import datetime
+import io
 import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import StreamingQueryException
 
-from dayfold.operators import behavior_log
+from dayfold.operators import behavior_log, rollup
 from dayfold.schemas import BEHAVIOR_LOG
 from dayfold.streaming import jobs, merge_sink, sources
 
@@ -56,15 +58,46 @@ def test_stream_hourly_counts_equal_the_batch_job(spark, scratch):
     assert ("u1", 1, 0, 0, 1, "2025-03-04", 23) in rows(got)
 
 
-def test_stream_restart_counts_every_record_once(spark, scratch):
+def test_stream_goes_on_after_a_stop_with_input_unread(spark, scratch):
     write_files(spark, f"{scratch}/log")
+    # Made-up third delivery.
+    third = [(10, "u9", "0", "1", "0", "a1", "2025-03-05 13:15:00", at(13, 30))]
+    spark.createDataFrame(third, BEHAVIOR_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
     layout = jobs.StreamLayout(f"{scratch}/job")
-    query = jobs.stream_hourly_counts(spark, f"{scratch}/log", layout, "aid", max_files_per_trigger=1, continuous=True)
-    query.processAllAvailable()
-    query.stop()
-    table = jobs.stream_hourly_counts(spark, f"{scratch}/log", layout, "aid", max_files_per_trigger=1)
-    table = jobs.stream_hourly_counts(spark, f"{scratch}/log", layout, "aid", max_files_per_trigger=1)
-    assert rows(merge_sink.read(spark, table)) == rows(batch_hourly(spark, f"{scratch}/log", "aid"))
+
+    def stop(batch, batch_id):
+        if batch_id == 1:
+            raise RuntimeError("stopped by the test")
+
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        jobs.stream_daily_rollup(spark, f"{scratch}/log", layout, "uid", extra_sink=stop, max_files_per_trigger=1)
+    log = spark.read.schema(BEHAVIOR_LOG).parquet(f"{scratch}/log")
+    expected = rows(rollup.user_daily_rollup(behavior_log.hourly_counts(behavior_log.usable_parsed(log), "uid")))
+    table = jobs.daily_table(layout.output, "uid")
+    assert "u9" not in {r.uid for r in merge_sink.read(spark, table).collect()}
+    # The second micro-batch was merged but not committed, so it is merged again.
+    jobs.stream_daily_rollup(spark, f"{scratch}/log", layout, "uid", max_files_per_trigger=1)
+    assert rows(merge_sink.read(spark, table)) == expected
+
+
+def test_active_users_resume_and_equal_the_batch_count(spark, scratch):
+    write_files(spark, f"{scratch}/behavior_log.parquet")
+    for _ in range(2):
+        got = jobs.streaming_active_users(spark, scratch, root=f"{scratch}/job", max_files_per_trigger=1)
+        assert rows(got) == [("2025-03-04", 1), ("2025-03-05", 3)]
+
+
+def test_merging_reads_only_the_days_of_the_batch(spark, scratch):
+    table = jobs.daily_table(f"{scratch}/table", "uid")
+    current = spark.createDataFrame([("u", 1, 0, 1, 0, "d1"), ("u", 1, 0, 1, 0, "d2"), ("u", 1, 0, 1, 0, None)], table.schema)
+    merge_sink.initialise(spark, table, current)
+    found = merge_sink.read_days(table, current.where("day_time = 'd2'"))
+    assert {r.day_time for r in found.collect()} == {"d2"}
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        found.explain("formatted")
+    filters = [line for line in out.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert filters and "d2" in filters[0]
 
 
 def test_stream_daily_articles_apply_the_publish_rule_to_late_hours(spark, scratch):

@@ -4,6 +4,7 @@ import contextlib
 import io
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from dayfold.operators import rollup
 from dayfold.plans import maintenance, refresh
@@ -169,19 +170,21 @@ def test_reset_empties_targets_in_place(spark, scratch):
     assert spark.catalog.tableExists(target.name) and stored(spark, target) == []
 
 
-def test_missing_input_leaves_targets_untouched(spark, scratch):
-    user_target = table(scratch, "keep_uid", "uid")
-    article_target = table(scratch, "keep_aid", "aid")
-    refresh.refresh_targets(spark, hourly(spark, "uid", [("u", 1, 0, 0, "d", 1)]), None, user_target, None)
-    before = stored(spark, user_target)
-    # Reading a missing table fails when its frame is made, before any target is touched.
-    missing = spark.read.schema(hourly_schema("aid")).parquet
-    with pytest.raises(Exception):
-        refresh.refresh_targets(
-            spark,
-            hourly(spark, "uid", [("v", 0, 1, 0, "d", 1)]),
-            missing(f"{scratch}/no_such_table"),
-            user_target,
-            article_target,
-        )
-    assert stored(spark, user_target) == before
+def test_refresh_from_catalog_tables(spark, scratch):
+    users, articles = table(scratch, "named_uid", "uid"), table(scratch, "named_aid", "aid")
+    hourly(spark, "uid", [("u", 1, 0, 0, "d1", 1), ("u", 0, 1, 0, "d2", 1)]).createOrReplaceTempView("made_up_users")
+    hourly(spark, "aid", [("a", 0, 1, 0, "d1", 1)]).createOrReplaceTempView("made_up_articles")
+    refresh.refresh_from_catalog(spark, "made_up_users", "made_up_articles", users, articles)
+    assert stored(spark, users) == [("u", 1, 0, 1, 0, "d2"), ("u", 1, 1, 0, 0, "d1")]
+    # Days that are gone from the input leave the target, and a missing input changes nothing.
+    hourly(spark, "uid", [("v", 0, 0, 1, "d2", 1)]).createOrReplaceTempView("made_up_users")
+    refresh.refresh_from_catalog(spark, "made_up_users", "made_up_articles", users, articles)
+    with pytest.raises(AnalysisException):
+        refresh.refresh_from_catalog(spark, "made_up_users", "no_such_table", users, articles)
+    assert stored(spark, users) == [("v", 1, 0, 0, 1, "d2")]
+    assert stored(spark, articles) == [("a", 1, 0, 1, 0, "d1")]
+
+
+def test_partitioned_write_takes_any_folder_name(spark, small_folder, scratch):
+    written = refresh.partitioned_daily_write(spark, small_folder, f"{scratch}/my out-dir.1")
+    assert written.count() == refresh.daily_rows(spark, small_folder).count()
