@@ -31,24 +31,26 @@ UNITS = (
     "pound pounds ml l litre litres liter liters gallon gallons second seconds minute minutes hour hours day days week weeks month "
     "months year years cent cents dollar dollars euro euros percent degree degrees mph kmh"
 ).split()
-_DIGITS = np.isin(np.arange(256), list(b"0123456789"))
+_DIGITS, _SMALL = (np.isin(np.arange(256), list(kind)) for kind in (b"0123456789", b"abcdefghijklmnopqrstuvwxyz"))
 _CAPITALS = np.isin(np.arange(256), list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 _STOPS = np.isin(np.arange(256), list(b".!?:"))
 
 
-def template(block: Block, units: np.ndarray) -> np.ndarray:
-    """Each word's hash, or the placeholder of its type.
+def template(block: Block, plain: np.ndarray, units: np.ndarray) -> np.ndarray:
+    """Each word's hash from ``plain``, or the placeholder of its type.
 
     A number has digits and no letters, a unit follows a number, and a name
-    begins with a capital within a sentence.
+    begins with a capital within a sentence.  Words all in capitals are no names:
+    whole texts are written so.
     """
     data, start, end = block.data, block.start, block.end
-    digits, letters = (np.append(0, np.cumsum(kind[data])) for kind in (_DIGITS, LETTERS))
+    digits, letters, small = (np.append(0, np.cumsum(kind[data])) for kind in (_DIGITS, LETTERS, _SMALL))
     number = (digits[end] > digits[start]) & (digits[end] - digits[start] == letters[end] - letters[start])
     follows = np.append(False, block.doc[1:] == block.doc[:-1]) if len(start) else number
-    out = block.hash.copy()
-    out[follows & _CAPITALS[data[start]] & ~np.append(True, _STOPS[data[end[:-1] - 1]])[: len(start)]] = NAME
-    out[follows & np.append(False, number[:-1])[: len(start)] & np.isin(block.hash, units)] = UNIT
+    out = plain.copy()
+    name = _CAPITALS[data[start]] & (small[end] > small[start])
+    out[follows & name & ~np.append(True, _STOPS[data[end[:-1] - 1]])[: len(start)]] = NAME
+    out[follows & np.append(False, number[:-1])[: len(start)] & np.isin(plain, units)] = UNIT
     out[number] = NUMBER
     return out
 
@@ -65,8 +67,9 @@ def windows(rows: DataFrame, key: str, sizes: list[int], mask: np.ndarray | None
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch[key]
-            for block in blocks(batch["text"], kept=LETTERS):
-                words = template(block, units)
+            for block in blocks(batch["text"]):
+                plain = next(blocks(batch["lower"].slice(block.rows.start, len(block.rows)), kept=LETTERS, size=1 << 40)).hash
+                words = template(block, plain, units)
                 slot = words <= UNIT
                 filled = np.append(0, np.cumsum(slot))
                 doc, found = block.doc, []
@@ -77,14 +80,14 @@ def windows(rows: DataFrame, key: str, sizes: list[int], mask: np.ndarray | None
                     inside = (doc[size - 1 :] == doc[: len(h)]) & (2 * (filled[size:] - filled[:-size]) <= size)
                     if shared.value is not None:
                         inside &= shared.value[h & ((1 << MASK_BITS) - 1)]
-                    found += [(doc[at], h[at], block.hash[at : at + size][slot[at : at + size]].astype(np.int64)) for at in np.flatnonzero(inside)]
+                    found += [(doc[at], h[at], plain[at : at + size][slot[at : at + size]].astype(np.int64)) for at in np.flatnonzero(inside)]
                 if found:
                     of, h, slots = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
                         [ids.take(pa.array(np.array(of) + block.rows.start)), pa.array(h), pa.array(slots, pa.list_(pa.int64()))], [key, "hash", "slots"]
                     )
 
-    return rows.select(F.col(key).cast("long").alias(key), "text").mapInArrow(run, f"{key} long, hash long, slots array<long>")
+    return rows.select(F.col(key).cast("long").alias(key), "text", F.lower("text").alias("lower")).mapInArrow(run, f"{key} long, hash long, slots array<long>")
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, window: int = WINDOW, coverage: float = COVERAGE) -> DataFrame:

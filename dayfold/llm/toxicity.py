@@ -1,9 +1,11 @@
 """Toxicity scores from logistic regression over hashed word patterns.
 
 Features are the words of a text, its pairs of neighbours and its pairs with one
-word between, each hashed to one of ``2 ** BITS`` weights.  The weights are learnt
-by FTRL-proximal updates: every weight has its own learning rate, and the L1 term
-leaves most weights at zero, so the model is small enough to send to every task.
+word between, each hashed to one of ``2 ** BITS`` weights.  So are the beginnings of
+words that go on after them: insults are then known by their stem, whatever the
+ending.  The weights are learnt by FTRL-proximal updates: every weight has its own
+learning rate, and the L1 term leaves most weights at zero, so the model is small
+enough to send to every task.
 """
 
 from __future__ import annotations
@@ -18,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.llm.staging import documents, fold
-from dayfold.llm.words import LETTERS, blocks, distinct, mix
+from dayfold.llm.words import LETTERS, LOWER, Block, blocks, distinct, mix
 from dayfold.sources.tables import read_table
 
 BITS = 20
 SAMPLE = 20_000
 FOLDS = 5
+#: Bytes of a word that make a beginning.
+BEGINNINGS = range(4, 9)
 
 
 @dataclass
@@ -53,9 +57,24 @@ def _features(texts: pa.Array) -> Iterator[tuple]:
             pair = mix(h[:-gap] * np.uint64(2 * gap + 1) + (h[gap:] ^ np.uint64(gap)))
             found.append(pair[same] >> np.uint64(64 - BITS))
             of.append(doc[gap:][same])
+        for beginning, begins in _beginnings(block):
+            found.append(beginning >> np.uint64(64 - BITS))
+            of.append(begins)
         yield block, np.concatenate(found).astype(np.int64), np.concatenate(of)
 
 
+def _beginnings(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the hashed beginnings of all words with more letters, and the document of each."""
+    at, end, doc = block.start, block.end, block.doc
+    h = np.zeros(len(at), dtype=np.uint64)
+    for size in range(1, max(BEGINNINGS) + 1):
+        h = mix(h + LOWER[block.data[at]])
+        longer = (at + 1 < end) & LETTERS[block.data[np.minimum(at + 1, len(block.data) - 1)]]
+        at, end, doc, h = at[longer] + 1, end[longer], doc[longer], h[longer]
+        if size in BEGINNINGS:
+            yield mix(h + np.uint64(size)), doc
+
+
 def fit(texts: pa.Array, toxic: np.ndarray, rate: float = 1.0, l1: float = 10.0, l2: float = 1.0, epochs: int = 3) -> np.ndarray:
     """Weights after going over the texts ``epochs`` times, one text at a time.
 

@@ -93,13 +93,13 @@ def slices(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[range, np
         at = to
 
 
-def blocks(texts: pa.Array, kept: np.ndarray | None = None) -> Iterator[Block]:
-    """The words of all texts, block by block, in order.
+def blocks(texts: pa.Array, kept: np.ndarray | None = None, size: int = BLOCK_BYTES) -> Iterator[Block]:
+    """The words of all texts, block by block of about ``size`` bytes, in order.
 
     With ``kept``, a flag for each byte, only those bytes count for the hash, so
     that a word is the same with and without the marks around it.
     """
-    for rows, data, bounds in slices(texts):
+    for rows, data, bounds in slices(texts, size):
         n = len(data)
         word = np.empty(n + 2, dtype=bool)
         word[0] = word[-1] = False

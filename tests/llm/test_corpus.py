@@ -116,6 +116,9 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, nothing):
     assert {0, 1} <= set(found) and 3 not in found and not found[1].verbatim
     assert 2 not in found or found[2].coverage < found[1].coverage
     assert {r.doc_id for r in decontamination.drop_leaks(docs, items).collect()} >= {3, 4}
+    capitals = spark.createDataFrame([(5, "TOLD ALOUD: UN TRÈS LONG VOYAGE À L'ÉCOLE DU VILLAGE VOISIN !!"), (6, "UN TRÈS LONG HIVER")], "doc_id long, text string")
+    school = spark.createDataFrame([(4, "Un très long voyage à l'école du village voisin")], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.coverage) for r in decontamination.find_leaks(capitals, school).collect()] == [(5, 4, 1.0)]
     assert decontamination.find_leaks(nothing, items).count() == 0 == decontamination.find_leaks(docs, items.limit(0)).count()
 
 
@@ -173,6 +176,15 @@ def test_classifiers_on_held_out_rows(spark, docs, nothing):
     assert quality.train(quality.describe(nothing), labelled).mean.shape == (2, quality.N)
 
 
+def test_insults_are_known_with_other_endings(spark):
+    # Invented texts and labels: toxic ones have a word that begins with "grusel", with an ending of its own.
+    rows = [(k, prose(k, 30) + (f" grusel{WORDS[k % len(WORDS)]} " if k % 4 == 0 else " ") + prose(-k, 5), int(k % 4 == 0)) for k in range(400)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    unseen = spark.createDataFrame([(1, prose(900, 30) + " gruselzzz"), (2, prose(900, 30))], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in toxicity.score(unseen, toxicity.train(labelled, labelled)).collect()}
+    assert found[1] >= 0.5 > found[2]
+
+
 def test_page_languages(spark):
     # Invented pages and texts in two invented languages.
     docs = spark.createDataFrame([(k, "vrum skorg " * 30 if k % 2 else "lilia nanoa " * 30, "xx" if k % 2 else "yy") for k in range(20)], "doc_id long, text string, lang string")
