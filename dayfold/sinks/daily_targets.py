@@ -16,7 +16,8 @@ Stored rows follow the database layout: ids and days as text, counters as
 32-bit INT, and a NULL id or day stored as the text ``null``.  A counter
 outside the INT range fails the load instead of wrapping.  Catalog tables
 hold texts of any length; a database table's columns have the target's
-``text_width``.
+``text_width``.  A catalog table has no partition for a day that is empty text,
+which would come back as NULL, so such a day fails the load as well.
 """
 
 from __future__ import annotations
@@ -90,8 +91,15 @@ def _ddl(target: TableTarget) -> str:
     return f"{target.id_col} STRING, {counters}, day_time STRING"
 
 
+def checked_day(day: Column) -> Column:
+    """The day, or a failed task when it is empty text."""
+    return F.when(day == "", F.raise_error(F.lit("day_time is empty text, which no partition can hold"))).otherwise(day)
+
+
 def prepared_rows(target, daily: DataFrame) -> DataFrame:
     """Rows in the target's layout."""
+    if isinstance(target, TableTarget):
+        daily = daily.withColumn("day_time", checked_day(F.col("day_time")))
     if isinstance(target, TableTarget) and target.layout == "rollup":
         return daily.select(
             target.id_col, *[F.col(c).cast("bigint").alias(c) for c in DAILY_VALUES], "day_time"

@@ -280,13 +280,15 @@ def streaming_quarantine(spark: SparkSession, folder: str, zone: str = "UTC", ro
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.output)
 
 
-def windowed_article_counts(parsed: DataFrame, lateness: str = "72 hours") -> DataFrame:
+def windowed_article_counts(parsed: DataFrame, lateness: str = "72 hours", ahead: str = "24 hours") -> DataFrame:
     """Per article and event hour, counters of records that arrive within
     ``lateness`` of the newest event time seen; later records are dropped and
     each hour is emitted once, when the watermark passes its end.
 
     ``parsed`` comes from :func:`dayfold.streaming.sources.parsed_stream`.
-    Records without an hour bucket are set aside before the watermark; the
+    Records without an hour bucket are set aside before the watermark, and so
+    are those timed more than ``ahead`` after their arrival: one device clock
+    set years ahead would otherwise make every later record late.  The
     de-duplication inside the event-time watermark discards records whose
     hour is already behind it (and redelivered copies) before they reach the
     window state.
@@ -294,6 +296,7 @@ def windowed_article_counts(parsed: DataFrame, lateness: str = "72 hours") -> Da
     timed = parsed.where(F.col("hour_bucket").isNotNull()).withColumn(
         "event_hour", F.timestamp_seconds("hour_bucket")
     )
+    timed = timed.where(F.col("received_at").isNull() | (F.col("event_hour") <= F.col("received_at") + F.expr(f"INTERVAL {ahead}")))
     on_time = timed.withWatermark("event_hour", lateness).dropDuplicatesWithinWatermark(["log_id"])
     usable = on_time.where(
         F.col("parsed_publish").isNotNull() & F.col("parsed_view").isNotNull() & F.col("parsed_comment").isNotNull()

@@ -154,6 +154,19 @@ def test_windowed_counts_close_hours_and_drop_later_records(spark, scratch):
     assert ("a1", 22) not in closed
 
 
+def test_a_clock_set_years_ahead_does_not_close_the_windows(spark, scratch):
+    from dayfold.streaming import sources
+
+    # Records made up for the test; the first one's device clock runs ten years ahead.
+    for n, time in enumerate(["2035-03-05 10:00:00", "2025-03-05 10:10:00", "2025-03-06 10:10:00"]):
+        row = (n, "u", "0", "1", "0", "a", time, at(12, n))
+        spark.createDataFrame([row], BEHAVIOR_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    layout = jobs.StreamLayout(f"{scratch}/windows")
+    parsed = sources.parsed_stream(sources.read_log_stream(spark, f"{scratch}/log", 1))
+    jobs._append_stream(jobs.windowed_article_counts(parsed, lateness="30 minutes"), layout)
+    assert [r.window_start.day for r in spark.read.parquet(layout.output).collect()] == [5]
+
+
 def test_records_survive_files_delivered_out_of_order(spark, odd_folder, scratch):
     log = spark.read.parquet(f"{odd_folder}/behavior_log.parquet").toPandas()
     folder = f"{scratch}/log"

@@ -57,6 +57,17 @@ def test_counter_beyond_32_bits_fails_the_load(spark, scratch):
         refresh.refresh_targets(spark, hourly(spark, "uid", rows), None, target, None)
 
 
+@pytest.mark.parametrize("layout", ["database", "rollup"])
+def test_a_day_of_empty_text_fails_the_load_and_changes_nothing(spark, scratch, layout):
+    target = table(scratch, f"empty_day_{layout}", "uid", layout)
+    daily_targets.replace_all(target, rollup.user_daily_rollup(hourly(spark, "uid", [("u", 0, 1, 1, None, 1)])))
+    before = stored(spark, target)
+    bad = rollup.user_daily_rollup(hourly(spark, "uid", [("u", 0, 1, 1, "", 1), ("u", 0, 1, 1, None, 1)]))
+    with pytest.raises(Exception, match="empty text"):
+        daily_targets.replace_days(target, bad)
+    assert stored(spark, target) == before
+
+
 def test_a_failed_load_leaves_both_targets_as_they_were(spark, scratch):
     users, articles = table(scratch, "safe_users", "uid"), table(scratch, "safe_articles", "aid")
     good, bad = [("u", 1, 2, 2, "2025-03-01", 1)], [("u", 0, 2147483647, 1, "2025-03-01", 1)]
