@@ -130,6 +130,15 @@ def test_passages_shared_by_documents(docs, nothing):
     assert passages.find_repeats(nothing).count() == 0
 
 
+def test_neighbouring_passages_stay_in_their_first_documents(spark):
+    text = prose(21, 170).split()
+    rows = [(2, " ".join(text[70:])), (5, " ".join(text)), (9, " ".join(text[:100]))]
+    found = passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = {r.doc_id: range(r.first_word, r.first_word + r.n_words) for r in found if r.removed}
+    assert set(removed) == {5, 9}
+    assert not set(removed[5]) & set(removed[9])
+
+
 def test_likelihoods(docs, nothing):
     held_out = byte_model.fold(10) == 0
     found = byte_model.score(docs, byte_model.train(docs.where(~held_out)), held_out).collect()
