@@ -5,27 +5,29 @@ last 0, 1, .. ``DEPTH`` bytes give Krichevsky-Trofimov estimates, and context-tr
 weighting mixes them: a context's own estimate weighs as much as its count of past
 decisions speaks for it against its longer contexts.
 
-The counts are sums over the training texts.  Contexts are kept by frequency, at
-most ``LIMIT`` successors for each length, so the model has a fixed greatest size.
+The counts are sums over the training texts, and all of them are kept, as a table
+in buckets by the last ``SHORT`` bytes.  A bucket has whole branches of the tree, so
+it weighs its contexts alone; only the top, shorter contexts, is in one place, and
+the alphabet bounds its size.  Texts send their different codes to the buckets and
+get the probabilities back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from dayfold.llm.staging import documents, fold, stage
-from dayfold.llm.words import LOWER, SPACE, Block, blocks
+from dayfold.llm.words import LOWER, SPACE, Block, blocks, distinct, mix
 
 DEPTH = 5
-LIMIT = 1 << 18
+SHORT = 3
 FOLDS = 10
 END = 10
 END_WORD = np.uint64(1)
@@ -76,6 +78,7 @@ class Tree:
     keys: list[list[np.ndarray]]
     ones: list[list[np.ndarray]]
     weights: list[list[np.ndarray]]
+    weighted: list[np.ndarray] = field(default_factory=list)  # for each bit, of the shortest contexts: log probability of all that followed
     cache: tuple[np.ndarray, np.ndarray] | None = field(default=None, repr=False)
 
     def _evaluate(self, codes: np.ndarray) -> np.ndarray:
@@ -103,18 +106,23 @@ class Tree:
         out = value[slot]
         new = np.flatnonzero(known[slot] != codes)
         if len(new):
-            distinct, where = np.unique(codes[new], return_inverse=True)
-            found = self._evaluate(distinct)
+            different, where = np.unique(codes[new], return_inverse=True)
+            found = self._evaluate(different)
             out[new] = found[where]
             value[slot[new]], known[slot[new]] = found[where], codes[new]
         return out
 
 
-def grow(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
-    """The weighted tree from, for each context length, sorted codes and their counts."""
+def grow(levels: list[tuple[np.ndarray, np.ndarray]], branches: list[tuple[np.ndarray, np.ndarray]] | None = None) -> Tree:
+    """The weighted tree from, for each context length, sorted codes and their counts.
+
+    The first levels may be empty: then these are branches of a larger tree.  For a
+    top without its branches, ``branches`` has for each bit the deepest nodes with
+    the summed ``weighted`` of what hangs on them.
+    """
     tree = Tree(*([[np.zeros(0)] * 8 for _ in levels] for _ in range(3)))
     for bit in range(8):
-        below = None
+        below = branches[bit] if branches else None
         for depth in range(len(levels) - 1, -1, -1):
             codes, n = levels[depth]
             if not len(codes):
@@ -126,22 +134,49 @@ def grow(levels: list[tuple[np.ndarray, np.ndarray]]) -> Tree:
             key, own = key[first], _estimate(total - ones, ones)
             weighted, weight = own, np.ones(len(key))
             if below is not None:
-                child_key = below[0]
-                short = child_key & np.uint64((1 << 8 * depth + bit) - 1)
-                parent = np.minimum(np.searchsorted(key, short), len(key) - 1)
-                sums = [np.bincount(parent, np.where(key[parent] == short, x, 0), minlength=len(key)) for x in below[1:]]
-                rest, rest_ones = total - sums[1], ones - sums[2]
-                longer = sums[0] + _estimate(rest - rest_ones, rest_ones)
-                weighted = np.logaddexp(own, longer) - np.log(2)
-                weight = np.where(sums[1] > 0, np.exp(own - np.log(2) - weighted), 1)
+                parent = np.searchsorted(key, below[0] & np.uint64((1 << 8 * depth + bit) - 1))
+                weighted = np.logaddexp(own, np.bincount(parent, below[1], minlength=len(key))) - np.log(2)
+                weight = np.exp(own - np.log(2) - weighted)
             tree.keys[depth][bit], tree.weights[depth][bit] = key, weight.astype(np.float32)
             tree.ones[depth][bit] = ((ones + 0.5) / (total + 1)).astype(np.float32)
-            below = key, weighted, total, ones
+            below = key, weighted
+        tree.weighted.append(below[1] if below else np.zeros(0))
     return tree
 
 
-def train(docs: DataFrame, limit: int = LIMIT) -> Tree:
+def shorter(codes: np.ndarray, n: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes with only ``depth`` bytes before them, sorted, and their counts."""
+    short, where = np.unique(codes & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+    return short, np.bincount(where, n, minlength=len(short))
+
+
+def branch(codes: np.ndarray, n: np.ndarray) -> Tree:
+    """The part of the tree with contexts of ``SHORT`` bytes and more, from all codes of a bucket."""
+    nothing = np.zeros(0, np.uint64), np.zeros(0)
+    return grow([nothing] * SHORT + [shorter(codes, n, depth) for depth in range(SHORT, DEPTH + 1)])
+
+
+def bucket_of(codes: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each code, the same for all that follow the same ``SHORT`` bytes."""
+    return (mix(codes >> np.uint64(8) & np.uint64((1 << 8 * SHORT) - 1)) % np.uint64(buckets)).astype(np.int64)
+
+
+@dataclass
+class Model:
+    """The top of the tree, and all counts: for each bucket one row of codes and how often each came."""
+
+    top: Tree
+    counts: DataFrame
+    buckets: int
+
+
+def n_buckets(docs: DataFrame) -> int:
+    return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
+
+
+def train(docs: DataFrame) -> Model:
     """Learn from all given texts."""
+    buckets = n_buckets(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,21 +184,82 @@ def train(docs: DataFrame, limit: int = LIMIT) -> Tree:
             if parts:
                 codes, where = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
                 n = np.bincount(where, np.concatenate([n for _, n in parts])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(codes.astype(np.int64)), pa.array(n)], ["code", "n"])
-
-    counts = stage(docs.select("text").mapInArrow(run, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")), "byte-contexts")
-    levels = []
-    for depth in range(DEPTH + 1):
-        own = counts.groupBy(F.col("code").bitwiseAND(F.lit((1 << 8 * (depth + 1)) - 1)).alias("code")).agg(F.sum("n").alias("n"))
-        context = F.shiftright("code", 8)
-        frequent = own.groupBy(context.alias("context")).agg(F.floor(F.log2(F.sum("n")) * 8).alias("rank"), F.count(F.lit(1)).alias("size"))
-        ranks = frequent.groupBy("rank").agg(F.sum("size").alias("size")).orderBy(F.desc("rank")).collect()
-        fits = [r["rank"] for r, total in zip(ranks, np.cumsum([r["size"] for r in ranks]), strict=True) if total <= limit]
-        if len(fits) < len(ranks):
-            own = own.join(frequent.where(F.col("rank") >= (fits[-1] if fits else 1 << 30)).select("context"), context == F.col("context"), "left_semi")
-        found = own.toPandas().sort_values("code")
-        levels.append((found["code"].to_numpy(dtype=np.int64).astype(np.uint64), found["n"].to_numpy(dtype=np.float64)))
-    return grow(levels)
+                yield pa.RecordBatch.from_arrays([pa.array(bucket_of(codes, buckets)), pa.array(codes.astype(np.int64)), pa.array(n)], ["bucket", "code", "n"])
+
+    def gather(rows: pa.Table) -> pa.Table:
+        codes, n = (rows[name].to_numpy() for name in ("code", "n"))
+        order = np.argsort(codes)
+        return pa.table({"bucket": rows["bucket"][:1], "codes": [codes[order].tobytes()], "n": [n[order].tobytes()]})
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for codes, n in zip(batch["codes"], batch["n"], strict=True):
+                codes, n = np.frombuffer(codes.as_buffer(), "u8"), np.frombuffer(n.as_buffer(), "i8").astype(float)
+                tree, (short, total) = branch(codes, n), shorter(codes, n, SHORT - 1)
+                for bit in range(9):
+                    key, value = (short, total) if bit == 8 else (tree.keys[SHORT][bit] & np.uint64((1 << 8 * (SHORT - 1) + bit) - 1), tree.weighted[bit])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), bit)), pa.array(key.astype(np.int64)), pa.array(value)], ["bit", "key", "value"])
+
+    counts = docs.select("text").mapInArrow(run, "bucket long, code long, n long").groupBy("bucket", "code").agg(F.sum("n").alias("n"))
+    counts = stage(counts.groupBy("bucket").applyInArrow(gather, "bucket long, codes binary, n binary"), "byte-contexts")
+    found = counts.select("codes", "n").mapInArrow(weigh, "bit long, key long, value double").groupBy("bit", "key").agg(F.sum("value").alias("value")).toPandas().sort_values("key")
+    parts = [(own["key"].to_numpy(dtype=np.int64).astype(np.uint64), own["value"].to_numpy(dtype=float)) for own in (found[found["bit"] == bit] for bit in range(9))]
+    return Model(grow([shorter(*parts[8], depth) for depth in range(SHORT)], parts[:8]), counts, buckets)
+
+
+def probabilities(asked: DataFrame, model: Model) -> DataFrame:
+    """``block, codes, scores`` for rows of ``bucket, block, codes``: log10 probability of each byte after those before it.
+
+    The rows of a bucket follow its counts one after the other, so memory holds one
+    branch of the tree however many texts ask for it.
+    """
+    shared = asked.sparkSession.sparkContext.broadcast(model.top)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top, bucket, tree = shared.value, None, None
+        for batch in batches:
+            out = []
+            for at, block, codes, n in zip(*(batch[name] for name in ("bucket", "block", "codes", "n")), strict=True):
+                codes = np.frombuffer(codes.as_buffer(), "u8")
+                if at.as_py() != bucket:
+                    bucket, cache = at.as_py(), tree and tree.cache
+                    tree = replace(top, cache=cache)
+                if n.is_valid:
+                    deep = branch(codes, np.frombuffer(n.as_buffer(), "i8").astype(float))
+                    tree = Tree(*(a[:SHORT] + b[SHORT:] for a, b in ((top.keys, deep.keys), (top.ones, deep.ones), (top.weights, deep.weights))), cache=tree.cache)
+                else:
+                    out.append((block.as_py(), codes.tobytes(), tree.scores(codes).astype("f4").tobytes()))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["block", "codes", "scores"])
+
+    rows = model.counts.select("bucket", F.lit(-1).cast("long").alias("block"), "codes", "n").unionByName(asked.withColumn("n", F.lit(None).cast("binary")))
+    return rows.repartition("bucket").sortWithinPartitions("bucket", "block").mapInArrow(run, "block long, codes binary, scores binary")
+
+
+class Known(Tree):
+    """Codes with the probabilities that a tree gave them."""
+
+    def __init__(self, codes: np.ndarray, values: np.ndarray):
+        order = np.argsort(codes)
+        self.codes, self.values, self.cache = codes[order], values[order], None
+
+    def _evaluate(self, codes: np.ndarray) -> np.ndarray:
+        return self.values[np.searchsorted(self.codes, codes)]
+
+
+def questions(dealt: GroupedData, buckets: int) -> DataFrame:
+    """``bucket, block, codes``: the different codes of each block of texts, by the bucket that knows them."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        codes = distinct(np.concatenate([distinct(stream(block)[0]) for block in blocks(rows["text"])]))
+        bucket = bucket_of(codes, buckets)
+        order = np.argsort(bucket, kind="stable")
+        codes, bucket = codes[order], bucket[order]
+        cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(codes))
+        parts = [codes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        return pa.table({"bucket": bucket[cuts[:-1]], "block": np.full(len(parts), rows["block"][0].as_py()), "codes": parts})
+
+    return dealt.applyInArrow(ask, "bucket long, block long, codes binary")
 
 
 #: Stands for a missing id where ids travel as plain numbers.
@@ -202,8 +298,8 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     words = [np.frombuffer(x, "u8") for x in rows["x0"]]
     out = [heads]
     if words:
-        distinct, where = np.unique(np.concatenate(words), return_inverse=True)
-        count = np.bincount(where, np.concatenate([np.frombuffer(x, "i8") for x in rows["x1"]]), minlength=len(distinct))
+        different, where = np.unique(np.concatenate(words), return_inverse=True)
+        count = np.bincount(where, np.concatenate([np.frombuffer(x, "i8") for x in rows["x1"]]), minlength=len(different))
         bounds, found = np.append(0, np.cumsum([len(w) for w in words])), []
         for k, row in enumerate(rows.itertuples()):
             c = np.repeat(count[where[bounds[k] : bounds[k + 1]]], np.frombuffer(row.x2, "i4"))
@@ -227,37 +323,41 @@ def _by_text(rows: pd.DataFrame) -> pd.DataFrame:
     return out.assign(base=base, n_known=known)
 
 
-def score(docs: DataFrame, tree: Tree, held_out: Column) -> DataFrame:
-    """Score every text with the tree and, to compare, with smoothed word frequencies.
+def score(docs: DataFrame, model: Model, held_out: Column) -> DataFrame:
+    """Score every text with the tree of ``model`` and, to compare, with smoothed word frequencies.
 
     Word frequencies come from the texts that are not ``held_out``.  Returns
     ``doc_id, n_tokens, n_known, train_tokens, base_score, score``, both scores as
     log10 probabilities.  A null or empty text is its end mark alone, and repeated
     rows are scored each time.
 
+    Texts form blocks by their hash.  A block asks the tree for each of its different
+    codes once, and adds up over its texts what comes back.
+
     Word counts never meet in one place: each block of texts sends its different
     words to buckets by their hash, with which text uses them how often; a bucket
     adds up the counts of its words and sends back what they add to each text.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = 1 + size // BUCKET_BYTES
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            ids, trained = batch["doc_id"].to_numpy(zero_copy_only=False), batch["trained"].to_numpy(zero_copy_only=False)
-            for block in blocks(batch["text"]):
-                codes, doc = stream(block)
-                scores = np.bincount(doc, shared.value.scores(codes), minlength=len(block.rows))
-                own = slice(block.rows.start, block.rows.stop)
-                rows = [_row(number % buckets, number, True, id_i8=ids[own], tokens_i8=np.diff(block.first) + 1, score_f8=scores)]
-                rows += _uses(block, trained[own], number, buckets)
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind.type) for x, kind in zip(zip(*rows, strict=True), PARTS, strict=True)], schema=PARTS)
-                number += 1
+    buckets = n_buckets(docs)
+
+    def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        known = Known(*(np.frombuffer(b"".join(answers[name].to_pylist()), kind) for name, kind in (("codes", "u8"), ("scores", "f4"))))
+        ids, trained = texts["doc_id"].to_numpy(), texts["trained"].to_numpy()
+        number, found = texts["block"][0].as_py() << 32, []
+        for block in blocks(texts["text"]):
+            codes, doc = stream(block)
+            scores = np.bincount(doc, known.scores(codes), minlength=len(block.rows))
+            own = slice(block.rows.start, block.rows.stop)
+            rows = [_row(number % buckets, number, True, id_i8=ids[own], tokens_i8=np.diff(block.first) + 1, score_f8=scores)]
+            rows += _uses(block, trained[own], number, buckets)
+            found.append(pa.RecordBatch.from_arrays([pa.array(x, kind.type) for x, kind in zip(zip(*rows, strict=True), PARTS, strict=True)], schema=PARTS))
+            number += 1
+        return pa.Table.from_batches(found)
 
     plain = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), (~held_out).alias("trained"), "text")
-    found = stage(plain.mapInArrow(read, PARTS_DDL).groupBy("bucket").applyInPandas(_add_up, PARTS_DDL), "word-counts")
+    dealt = plain.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets).cast("long"))).groupBy("block")
+    answers = probabilities(questions(dealt, model.buckets), model).groupBy("block")
+    found = stage(dealt.cogroup(answers).applyInArrow(read, PARTS_DDL).groupBy("bucket").applyInPandas(_add_up, PARTS_DDL), "word-counts")
     totals = np.sum([np.frombuffer(r["x0"], "i8") for r in found.where("block = -1").select("x0").collect()] or [[0, 0]], axis=0)
     each = float(np.log10(totals[0] + 0.1 * (totals[1] + 1)))
     texts = found.where("block >= 0").groupBy("block").applyInPandas(_by_text, "doc_id long, n_tokens long, n_known long, base double, score double")

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, models
 
@@ -165,6 +166,22 @@ def test_tree_probabilities_add_up_to_one():
     assert (10 ** tree.scores(np.arange(256, dtype=np.uint64))).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_tree_in_buckets_keeps_every_context(spark, monkeypatch):
+    monkeypatch.setattr(byte_model, "BUCKET_BYTES", 1 << 20)
+    rng = random.Random(7)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz0123456789", k=4000)) for _ in range(300)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model = byte_model.train(rows)
+    codes, doc = map(np.concatenate, zip(*((c, d + b.rows.start) for b in byte_model.blocks(pa.array(texts)) for c, d in [byte_model.stream(b)]), strict=True))
+    different, n = np.unique(codes, return_counts=True)
+    assert model.buckets > 1 and len(different) > 1 << 20
+    assert sum(len(r.codes) for r in model.counts.collect()) == 8 * len(different)
+    whole = byte_model.grow([byte_model.shorter(different, n.astype(float), depth) for depth in range(byte_model.DEPTH + 1)])
+    expected = np.bincount(doc, whole.scores(codes))
+    found = {r.doc_id: r.score for r in byte_model.score(rows, model, byte_model.fold(10) == 0).collect()}
+    assert [found[k] for k in range(len(texts))] == pytest.approx(expected, rel=1e-5)
+
+
 def test_classifiers_on_held_out_rows(spark, docs, nothing):
     # Invented labels: texts with the word "vile" are toxic, texts of marks are of low quality.
     rows = [(k, prose(k, 40) + " vile" * (k % 4 == 0) + " ### $$$" * (20 * (k % 3 == 0)), int(k % 4 == 0), int(k % 3 > 0)) for k in range(400)]
