@@ -7,10 +7,11 @@ Given a ``root`` folder, a job keeps its output and progress there and a later
 call goes on where the last one stopped; ``max_files_per_trigger`` bounds what
 one micro-batch reads, also on a first start with a long backlog.
 
-* hourly and daily counters: update-mode aggregation merged into a keyed,
-  day-partitioned table (:mod:`dayfold.streaming.merge_sink`);
-* de-duplicated log and quarantine: append-only Parquet sinks, exactly once
-  through the file sink's commit log;
+* de-duplicated log, quarantine, hourly and daily counters: every micro-batch is
+  added to a store (:mod:`dayfold.plans.increments`), where copies are found among
+  the stored records of the same arrival day, so no state grows with the log;
+* active users and days upserted into a loaded target: update-mode aggregation merged
+  into a keyed, day-partitioned table (:mod:`dayfold.streaming.merge_sink`);
 * windowed counts: event-time windows closed by a watermark, append mode.
 
 Late records: a record is added to its own hour and day whenever it arrives,
@@ -31,7 +32,11 @@ from pyspark.sql import types as T
 
 from dayfold import session
 from dayfold.operators.rollup import capped_publish
-from dayfold.schemas import BEHAVIOR_LOG, LOG_COLUMNS
+from dayfold.plans import increments
+from dayfold.plans.log_jobs import QUARANTINE
+from dayfold.schemas import BEHAVIOR_LOG, LOG_COLUMNS, hourly_columns, daily_columns
+from dayfold.sinks import versions
+from dayfold.sinks.versions import Store
 from dayfold.sources import tables
 from dayfold.streaming import merge_sink, sources
 from dayfold.streaming.merge_sink import KeyedTable
@@ -193,32 +198,65 @@ def _exists(spark: SparkSession, table: KeyedTable) -> bool:
         return False
 
 
+def stream_into_store(spark: SparkSession, log_path: str, layout: StreamLayout, zone: str = "UTC", max_files_per_trigger: int | None = None, **kept) -> Store:
+    """Add the log to the store in ``layout.output`` as it arrives; ``kept`` is passed to :func:`increments.add_records`.
+
+    A replayed micro-batch changes nothing, because its records are known by then.
+    """
+    store = Store(layout.output)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        increments.add_records(batch, store, zone, **kept)
+
+    stream = sources.read_log_stream(spark, log_path, max_files_per_trigger)
+    writer = stream.writeStream.option("checkpointLocation", layout.checkpoint).foreachBatch(add)
+    writer.trigger(availableNow=True).start().awaitTermination()
+    return store
+
+
 def streaming_hourly_user_counts(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly counters per user, late records included."""
     layout = job_layout(spark, "stream-hourly-uid", root)
-    table = stream_hourly_counts(spark, log_source(spark, folder), layout, "uid", zone, max_files_per_trigger=max_files_per_trigger)
-    return merge_sink.read(spark, table)
+    store = stream_into_store(spark, log_source(spark, folder), layout, zone, max_files_per_trigger, hourly=["uid"], daily=[])
+    return increments.read_hourly(spark, store, "uid").select(*hourly_columns("uid"))
 
 
 def streaming_hourly_article_counts(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
                                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly counters per article, late records included."""
     layout = job_layout(spark, "stream-hourly-aid", root)
-    table = stream_hourly_counts(spark, log_source(spark, folder), layout, "aid", zone, max_files_per_trigger=max_files_per_trigger)
-    return merge_sink.read(spark, table)
+    store = stream_into_store(spark, log_source(spark, folder), layout, zone, max_files_per_trigger, hourly=["aid"], daily=[])
+    return increments.read_hourly(spark, store, "aid").select(*hourly_columns("aid"))
+
+
+def streaming_hourly_user_counts_late_bound(spark: SparkSession, folder: str, lateness: int = 72 * 3600, zone: str = "UTC", root: str | None = None,
+                                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Hourly counters per user without records that arrive more than ``lateness`` seconds after their hour.
+
+    Whether a record is late depends on the record alone, so the result is the same
+    however the stream is cut into batches.  Late records are kept apart in the store.
+    Once arrivals are past an hour's bound nothing reads or changes it any more.
+    """
+    layout = job_layout(spark, "stream-hourly-bound", root)
+    store = stream_into_store(spark, log_source(spark, folder), layout, zone, max_files_per_trigger, lateness=lateness, hourly=["uid"], daily=[])
+    return increments.read_hourly(spark, store, "uid").select(*hourly_columns("uid"))
 
 
 def streaming_daily_user_rollup(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily counters per user."""
     layout = job_layout(spark, "stream-daily-uid", root)
-    table = stream_daily_rollup(spark, log_source(spark, folder), layout, "uid", zone, max_files_per_trigger=max_files_per_trigger)
-    return merge_sink.read(spark, table)
+    store = stream_into_store(spark, log_source(spark, folder), layout, zone, max_files_per_trigger, hourly=["uid"], daily=["uid"])
+    return increments.read_daily(spark, store, "uid").select(*daily_columns("uid"))
 
 
 def streaming_daily_article_rollup(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
                                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """Daily counters per article, with the publish rule over all its hours."""
     layout = job_layout(spark, "stream-daily-aid", root)
-    table = stream_daily_rollup(spark, log_source(spark, folder), layout, "aid", zone, max_files_per_trigger=max_files_per_trigger)
-    return merge_sink.read(spark, table)
+    store = stream_into_store(spark, log_source(spark, folder), layout, zone, max_files_per_trigger, hourly=["aid"], daily=["aid"])
+    return increments.read_daily(spark, store, "aid").select(*daily_columns("aid"))
 
 
 ACTIVE_SCHEMA = T.StructType(
@@ -261,11 +299,10 @@ def _append_stream(frame: DataFrame, layout: StreamLayout) -> None:
 
 def streaming_log_dedup(spark: SparkSession, folder: str, root: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each record once, appended to a Parquet sink as it arrives."""
+    """Each record once, stored as it arrives."""
     layout = job_layout(spark, "stream-dedup", root)
-    stream = sources.read_log_stream(spark, log_source(spark, folder), max_files_per_trigger)
-    _append_stream(sources.dedup_stream(stream).select(*LOG_COLUMNS), layout)
-    return spark.read.schema(BEHAVIOR_LOG).parquet(layout.output)
+    store = stream_into_store(spark, log_source(spark, folder), layout, "UTC", max_files_per_trigger, hourly=[], daily=[])
+    return versions.read(spark, store, increments.RECORDS).select(*LOG_COLUMNS)
 
 
 QUARANTINE_SCHEMA = T.StructType(BEHAVIOR_LOG.fields + [T.StructField("reasons", T.ArrayType(T.StringType()))])
@@ -273,11 +310,10 @@ QUARANTINE_SCHEMA = T.StructType(BEHAVIOR_LOG.fields + [T.StructField("reasons",
 
 def streaming_quarantine(spark: SparkSession, folder: str, zone: str = "UTC", root: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unusable records with reasons, appended to their own sink, each once."""
+    """Unusable records with reasons, stored apart from the others, each once."""
     layout = job_layout(spark, "stream-quarantine", root)
-    stream = sources.read_log_stream(spark, log_source(spark, folder), max_files_per_trigger)
-    _append_stream(sources.quarantine_stream(stream, zone), layout)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(layout.output)
+    store = stream_into_store(spark, log_source(spark, folder), layout, zone, max_files_per_trigger, hourly=[], daily=[])
+    return increments.read_records(spark, store, QUARANTINE)
 
 
 def windowed_article_counts(parsed: DataFrame, lateness: str = "72 hours", ahead: str = "24 hours") -> DataFrame:
