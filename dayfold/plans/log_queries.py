@@ -173,18 +173,20 @@ WHERE len(reasons) > 0
 """
 
 
-def _hourly_counts_sql(id_col: str) -> str:
+def _hourly_counts_sql(id_col: str, only: str = "TRUE") -> str:
     return f"""
 SELECT {id_col}, CAST(SUM(publish) + SUM(view) + SUM(comment) AS BIGINT) AS behavior_total,
        CAST(SUM(publish) AS BIGINT) AS behavior_publish, CAST(SUM(view) AS BIGINT) AS behavior_view,
        CAST(SUM(comment) AS BIGINT) AS behavior_comment, day_time, hour_time
-FROM ({USABLE_LOG_SQL}) u
+FROM ({USABLE_LOG_SQL}) u WHERE {only}
 GROUP BY {id_col}, day_time, hour_time
 """
 
 
 HOURLY_COUNTS_BY_USER_SQL = _hourly_counts_sql("uid")
 HOURLY_COUNTS_BY_ARTICLE_SQL = _hourly_counts_sql("aid")
+#: Without records that arrived more than 72 hours after their hour.
+HOURLY_COUNTS_BY_USER_ON_TIME_SQL = _hourly_counts_sql("uid", "epoch_us(received_at) <= (hour_bucket + 3600 + 72 * 3600) * 1000000")
 
 LATE_ARRIVAL_REPORT_SQL = f"""
 SELECT strftime(make_timestamp(event_seconds * 1000000), '%Y-%m-%d') AS day_time,

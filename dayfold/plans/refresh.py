@@ -3,10 +3,11 @@
 One plan per grain: scan the hourly table (five of seven columns), partial and
 final aggregation on (id, day_time) with one shuffle, then executors write the
 target.  Both inputs are resolved before any target changes, so a missing
-input leaves the old targets in place.  The computed rows are checkpointed
-once into the shared checkpoint folder; the load and the returned rows both
-read that copy, so what is returned is exactly what was written and the
-rollup never runs twice.
+input leaves the old targets in place.  Targets that are replaced whole
+(:mod:`dayfold.sinks.switched_targets`, the default) get their rows written once,
+as a new version, and are switched to it together when both are complete; the
+returned rows are read from these versions.  For other targets the computed rows
+are checkpointed first, and both the load and the returned rows read that copy.
 
 A rerun after a stop at any point (before the reset, between the two loads,
 or during a load) starts from the beginning and ends with the same targets,
@@ -24,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dayfold import session
 from dayfold.operators import rollup, targets as target_ops
 from dayfold.plans.daily_queries import ARTICLE_DAILY_ROLLUP_SQL, USER_DAILY_ROLLUP_SQL
-from dayfold.sinks import daily_targets
+from dayfold.sinks import daily_targets, switched_targets
 from dayfold.sinks.daily_targets import TableTarget
+from dayfold.sinks.switched_targets import SwitchedTarget
 from dayfold.sources import tables
 
 log = logging.getLogger(__name__)
@@ -54,10 +56,10 @@ class RefreshReport:
         return result
 
 
-def default_target(spark: SparkSession, name: str, id_col: str, layout: str = "database") -> TableTarget:
-    """A target named ``name`` in the session's warehouse, where tables outlive the session."""
+def default_target(spark: SparkSession, name: str, id_col: str) -> SwitchedTarget:
+    """A target named ``name`` with its versions in the session's warehouse, where tables outlive the session."""
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return TableTarget(name, f"{warehouse}/{name}", id_col, layout)
+    return SwitchedTarget(name, f"{warehouse}/versions/{name.replace('.', '/')}", id_col)
 
 
 def refresh_targets(
@@ -73,12 +75,14 @@ def refresh_targets(
     computed and checked before either target is touched, so bad input leaves
     both as they were.
     """
-    session.ensure_checkpointing(spark)
-    computed = {}
+    computed, targets = {}, {"uid": user_target, "aid": article_target}
     for grain, hourly in (("uid", user_hourly), ("aid", article_hourly)):
         if hourly is not None:
             _resolve(hourly)
             computed[grain] = rollup.rollup_for_grain(hourly, grain)
+    if all(isinstance(targets[grain], SwitchedTarget) for grain in computed):
+        return _switch_all(spark, {grain: (targets[grain], rows) for grain, rows in computed.items()})
+    session.ensure_checkpointing(spark)
     report = RefreshReport(None, None, {})
     ready = []
     for grain, target in (("uid", user_target), ("aid", article_target)):
@@ -98,6 +102,16 @@ def refresh_targets(
     return report
 
 
+def _switch_all(spark: SparkSession, loads: dict[str, tuple[SwitchedTarget, DataFrame]]) -> RefreshReport:
+    """Write a new version of every target, then switch them together."""
+    versions = {grain: switched_targets.write_version(target, rows) for grain, (target, rows) in loads.items()}
+    switched_targets.switch(spark, [(target, versions[grain]) for grain, (target, _) in loads.items()])
+    rows = {grain: switched_targets.computed_rows(spark, target, versions[grain]) for grain, (target, _) in loads.items()}
+    counts = {target.name: daily_targets.row_count(spark, target).first()["row_count"] for target, _ in loads.values()}
+    log.info("loaded %s", counts)
+    return RefreshReport(rows.get("uid"), rows.get("aid"), counts)
+
+
 def reset_targets(spark: SparkSession, *targets) -> DataFrame:
     """Empty every target, keeping it in place, and report their row counts.
 
@@ -139,6 +153,19 @@ def refresh_from_catalog(spark: SparkSession, user_table: str, article_table: st
     return _refresh_both(spark, user_hourly, article_hourly, user_target, article_target)
 
 
+def catalog_daily_refresh(
+    spark: SparkSession, folder: str, user_name: str = USER_TARGET, article_name: str = ARTICLE_TARGET
+) -> DataFrame:
+    """The whole job by names: the stored hourly tables are put into the catalog and rolled up into two named targets.
+
+    Returns both targets as stored, read back by their names.
+    """
+    hourly = [tables.register_folder_table(spark, folder, name) for name in (tables.HOURLY_USER, tables.HOURLY_ARTICLE)]
+    targets = default_target(spark, user_name, "uid"), default_target(spark, article_name, "aid")
+    refresh_from_catalog(spark, *hourly, *targets)
+    return rollup.both_grains(*[daily_targets.typed_rows(daily_targets.read(spark, t), t.id_col) for t in targets])
+
+
 def _refresh_both(spark: SparkSession, user_hourly: DataFrame, article_hourly: DataFrame, user_target, article_target) -> DataFrame:
     user_target = user_target or default_target(spark, USER_TARGET, "uid")
     article_target = article_target or default_target(spark, ARTICLE_TARGET, "aid")
@@ -197,6 +224,11 @@ SELECT 'aid' AS grain, aid AS id, behavior_total, behavior_publish, behavior_vie
        day_time FROM ({ARTICLE_DAILY_ROLLUP_SQL}) a
 """
 
+STORED_ROWS_SQL = f"""
+SELECT grain, COALESCE(id, 'null') AS id, behavior_total, behavior_publish, behavior_view, behavior_comment,
+       COALESCE(day_time, 'null') AS day_time FROM ({DAILY_ROWS_SQL}) r
+"""
+
 TARGET_ROW_COUNT_SQL = """
 SELECT 'loaded_day_uid' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM loaded_day_uid
 UNION ALL

@@ -12,9 +12,10 @@ from dayfold.sources import tables
 
 
 def export_daily(daily: DataFrame, id_col: str, folder: str, mode: str) -> DataFrame:
-    """Write the rows to ``folder`` and return the folder read back and split."""
+    """Write the rows to ``folder`` and return the folder read back; lines that do not parse are set aside."""
     text_export.write_lines(daily, id_col, folder, mode)
-    return text_export.read_export(daily.sparkSession, folder, id_col)
+    bad_lines = session.fresh_folder(daily.sparkSession, f"bad-lines-{id_col}")
+    return text_export.read_export(daily.sparkSession, folder, id_col, bad_lines)
 
 
 def export_user_daily_text(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

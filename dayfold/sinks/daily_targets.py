@@ -76,12 +76,13 @@ def checked_int(value: Column, name: str) -> Column:
     ).otherwise(F.raise_error(message))
 
 
-def storage_rows(daily: DataFrame, id_col: str) -> DataFrame:
-    """Daily rows in stored form: NULL id or day as ``null``, counters as INT."""
+def storage_rows(daily: DataFrame, id_col: str, *more: Column) -> DataFrame:
+    """Daily rows in stored form: NULL id or day as ``null``, counters as INT; ``more`` columns follow."""
     return daily.select(
         F.coalesce(F.col(id_col), F.lit(NULL_TEXT)).alias(id_col),
         *[checked_int(F.col(c), c).alias(c) for c in DAILY_VALUES],
         F.coalesce(F.col("day_time"), F.lit(NULL_TEXT)).alias("day_time"),
+        *more,
     )
 
 
@@ -250,18 +251,6 @@ def _jdbc_write(target: JdbcTarget, rows: DataFrame, mode: str) -> None:
     rows.write.mode(mode).jdbc(target.url, target.table, properties=props)
 
 
-def decode_null_text(stored: DataFrame, id_col: str) -> DataFrame:
-    """Stored rows back to frame form: BIGINT counters, ``null`` text as NULL."""
-    def back(c: str) -> Column:
-        return F.when(F.col(c) == F.lit(NULL_TEXT), F.lit(None).cast("string")).otherwise(F.col(c))
-
-    return stored.select(
-        back(id_col).alias(id_col),
-        *[F.col(c).cast("bigint").alias(c) for c in DAILY_VALUES],
-        back("day_time").alias("day_time"),
-    )
-
-
 def typed_rows(stored: DataFrame, id_col: str) -> DataFrame:
     """Stored rows with BIGINT counters, texts as stored."""
     return stored.select(
@@ -279,7 +268,6 @@ __all__ = [
     "empty_days",
     "read",
     "row_count",
-    "decode_null_text",
     "typed_rows",
     "daily_schema",
 ]

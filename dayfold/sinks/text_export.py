@@ -20,8 +20,8 @@ from dayfold.schemas import DAILY_VALUES
 SEPARATOR = "\u0001"
 NULL_TEXT = "null"
 LINE_SCHEMA = T.StructType([T.StructField("value", T.StringType())])
-# A counter field: an optionally signed run of ASCII digits.
-COUNTER_FIELD = r"^[+-]?[0-9]+\z"
+# A counter field: an optionally signed run of ASCII digits, or no value.
+COUNTER_FIELD = r"^([+-]?[0-9]+|null)\z"
 
 
 def to_lines(daily: DataFrame, id_col: str) -> DataFrame:
@@ -42,17 +42,16 @@ def split_lines(lines: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
     """(typed good rows, bad lines) from a frame of ``value`` lines.
 
     A line is good when it has exactly six fields and fields two to five are
-    optionally signed integers that fit BIGINT.
+    optionally signed integers that fit BIGINT, or ``null``, which counts as 0.
     """
     parts = F.split(F.col("value"), SEPARATOR, -1)
-    counters = [F.get(parts, i) for i in range(1, 5)]
     good = F.size(parts) == 6
-    for field in counters:
-        good = good & field.rlike(COUNTER_FIELD) & field.try_cast("bigint").isNotNull()
+    for field in (F.get(parts, i) for i in range(1, 5)):
+        good = good & field.rlike(COUNTER_FIELD) & ((field == NULL_TEXT) | field.try_cast("bigint").isNotNull())
     tagged = lines.select("value", parts.alias("parts"), F.coalesce(good, F.lit(False)).alias("good"))
     rows = tagged.where("good").select(
         F.col("parts")[0].alias(id_col),
-        *[F.col("parts")[i].cast("bigint").alias(c) for i, c in zip(range(1, 5), DAILY_VALUES)],
+        *[F.coalesce(F.col("parts")[i].try_cast("bigint"), F.lit(0)).alias(c) for i, c in zip(range(1, 5), DAILY_VALUES)],
         F.col("parts")[5].alias("day_time"),
     )
     bad = tagged.where(~F.col("good")).select("value")

@@ -11,7 +11,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from dayfold.operators import behavior_log, rollup
+from dayfold.plans import increments
 from dayfold.schemas import BEHAVIOR_LOG
+from dayfold.sinks.versions import Store
 from dayfold.streaming import jobs, merge_sink, sources
 
 
@@ -186,3 +188,16 @@ def test_a_failed_read_is_not_a_missing_table(spark, scratch):
     assert not jobs._exists(spark, jobs.hourly_table(f"{scratch}/nothing", "uid"))
     with pytest.raises(Exception):
         jobs._exists(spark, jobs.hourly_table("nosuchscheme://host/table", "uid"))
+
+
+def test_late_records_are_left_out_however_the_stream_is_cut(spark, scratch):
+    write_files(spark, f"{scratch}/behavior_log.parquet")
+    # A made-up record exactly an hour after its hour, and one a second later.
+    more = [(20 + n, "u8", "0", "1", "0", "a1", "2025-03-05 10:15:00", at(12) + datetime.timedelta(seconds=n)) for n in range(2)]
+    spark.createDataFrame(more, BEHAVIOR_LOG).coalesce(1).write.mode("append").parquet(f"{scratch}/behavior_log.parquet")
+    found = [rows(jobs.streaming_hourly_user_counts_late_bound(spark, scratch, 3600, root=f"{scratch}/{n}", max_files_per_trigger=n)) for n in (1, 3)]
+    assert found[0] == found[1]
+    assert ("u8", 1, 0, 1, 0, "2025-03-05", 10) in found[0]
+    assert not [r for r in found[0] if r[5] == "2025-03-04" and r[6] == 22]
+    late = increments.read_records(spark, Store(jobs.StreamLayout(f"{scratch}/1").output), increments.LATE)
+    assert 21 in {r.log_id for r in late.collect()}
