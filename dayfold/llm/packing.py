@@ -23,7 +23,7 @@ from dayfold.llm.staging import documents
 from dayfold.llm.words import slices
 
 END = 1
-CACHED_WORDS = 600_000
+CACHE_BYTES = 16 << 20
 SLICE_BYTES = 8 << 20
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary()), ("doc_tokens", pa.int64())])
 _PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]*)")
@@ -35,8 +35,8 @@ class WordEncoder:
 
     The vocabulary never joins characters across a blank or a line break, nor
     letters with the marks after them, so a text's ids are those of its words in
-    order.  The words met so far are kept for later batches of the same worker,
-    up to ``CACHED_WORDS``.
+    order.  The words met so far are kept for later batches of the same worker, up
+    to about ``CACHE_BYTES``.
     """
 
     def __init__(self, path: str):
@@ -46,6 +46,7 @@ class WordEncoder:
         self.model = self.tokenizer.model
         self.as_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
+        self.size = 0
 
     def _letters(self, word: str) -> bytes:
         """Ids of a word of letters alone, straight from the merge table."""
@@ -57,21 +58,24 @@ class WordEncoder:
     def _any(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
+    def _kept(self, part: str, ids: bytes) -> bytes:
+        self.size += len(part) + len(ids) + 150
+        if self.size > CACHE_BYTES:
+            self.known.clear()
+            self.size = 0
+        self.known[part] = ids
+        return ids
+
     def word(self, word: str) -> bytes:
-        known = self.known
         plain = _PLAIN.fullmatch(word)
-        if not plain or not (word.isascii() or max(word) < "ɐ" and "İ" not in word and unicodedata.is_normalized("NFC", word)):
+        # Signs such as the raised 2 count as word characters, but are no letters.
+        if not plain or not plain[1].isalpha() or not (word.isascii() or max(word) < "ɐ" and "İ" not in word and unicodedata.is_normalized("NFC", word)):
             return self._any(word)
-        if len(known) > CACHED_WORDS:
-            known.clear()
         letters, marks = plain.groups()
-        if (ids := known.get(letters)) is None:
-            ids = known[letters] = self._letters(letters)
+        ids = self.known.get(letters) or self._kept(letters, self._letters(letters))
         if not marks:
             return ids
-        if (more := known.get(marks)) is None:
-            more = known[marks] = self._any(marks)
-        return ids + more
+        return ids + (self.known.get(marks) or self._kept(marks, self._any(marks)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, each text followed by the end token, and how many each text has."""
