@@ -43,8 +43,22 @@ def find_copies(docs: DataFrame, max_bits: int = bloom.MAX_BITS) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents without exact copies, all columns as they were."""
-    return bloom.without(docs, "doc_id", find_copies(docs).where(~F.col("kept") & F.col("doc_id").isNotNull()))
+    """One row of each group of equal texts, all columns as they were.
+
+    It is one with the smallest id, or any if none has an id.  Rows are dropped by id
+    and text together, so another text under the same id stays, and of a row stored
+    several times one stays.
+    """
+    key = F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), text_digest(F.col("text"))))
+    found = find_copies(docs).withColumn("_key", F.md5(F.concat_ws(":", F.col("doc_id").cast("string"), "text_sha256")))
+    again = found.where("group_size > 1").groupBy("_key").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("rows"))
+    again = stage(again.where("not kept or rows > 1"), "copies")
+    rows = docs.withColumn("_key", key)
+    stored_twice = again.where("kept")
+    alone = bloom.without(rows, "_key", again)
+    if stored_twice.isEmpty():
+        return alone.drop("_key")
+    return alone.unionByName(bloom.within(rows, "_key", stored_twice).dropDuplicates(["_key"])).drop("_key")
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dayfold.llm import bloom
 from dayfold.llm.components import components
-from dayfold.llm.staging import attach, documents, stage
+from dayfold.llm.staging import attach, documents, row_key, stage
 from dayfold.llm.words import mix, shingle_sets
 
 GROUP_BITS = 10
@@ -179,9 +179,15 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
 
 
 def drop_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each component, that with the smallest id, all columns as they were."""
-    others = similar_documents(docs, size, percent).where("component_id <> doc_id")
-    return bloom.without(docs, "doc_id", others)
+    """One document of each component, all columns as they were.
+
+    Documents are told apart by id and text together, so rows that share an id are
+    judged each by its own text, and rows without an id like all others.  Rows equal
+    in both stay or go together.
+    """
+    rows = docs.withColumn("_row", row_key())
+    found = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"), size, percent)
+    return bloom.without(rows, "_row", found.where("component_id <> doc_id").select(F.col("doc_id").alias("_row"))).drop("_row")
 
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:

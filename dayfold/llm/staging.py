@@ -28,6 +28,11 @@ def fold(folds: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(0))
 
 
+def row_key() -> Column:
+    """A number for a document's row: the same for equal rows only, also where ids repeat or are missing."""
+    return F.xxhash64("doc_id", "text")
+
+
 def attach(rows: DataFrame, groups: DataFrame, key: str, size: str, share: int = 1000) -> DataFrame:
     """Join every row with its group, however large one group is.
 

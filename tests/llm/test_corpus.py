@@ -64,10 +64,17 @@ def test_exact_copies(docs, nothing):
     assert all(r.kept == (r.doc_id == r.keep_id) for r in found)
     kept = exact_copies.drop_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4, 5, 7, 8, 9, 10, 10, 11, 12, 13, 14]
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 1, 3, 4, 5, 7, 8, 9, 10, 11, 12, 13, 14]
     assert exact_copies.find_copies(nothing).count() == 0
 
 
+def test_copies_are_dropped_by_text_also_where_ids_repeat(spark):
+    # Made-up rows: a text under two ids, another under one of them, one stored twice, and copies without an id.
+    rows = [(1, "same text"), (7, "same text"), (7, "a unique text"), (8, "twice"), (8, "twice"), (None, "no id"), (None, "no id"), (None, "twice")]
+    kept = exact_copies.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((tuple(r) for r in kept.collect()), key=str) == [(1, "same text"), (7, "a unique text"), (8, "twice"), (None, "no id")]
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80)])
 def test_similar_documents_match_all_pairs(docs, nothing, size, percent):
     sets = {}
@@ -98,6 +105,15 @@ def test_packing_gives_every_token_once(docs, nothing):
     assert packing.pack(nothing, path).count() == 0
 
 
+def test_words_of_letters_and_signs_have_the_tokenizers_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, encoder, rng = Tokenizer.from_file(path), packing.WordEncoder(path), random.Random(3)
+    strings = ["20 m²", "km³ of water", "x² + y²", "note¹", "½ or ¼"] + ["".join(rng.choices("aBzéßñªºİΩж²³¹½Ⅷ٣7'.,!-_ \n", k=rng.randrange(1, 9))) for _ in range(20_000)]
+    ids, sizes = encoder.encode(pa.array(strings))
+    ends = np.cumsum(sizes)
+    assert [ids[b - n : b - 1].tolist() for b, n in zip(ends, sizes, strict=True)] == [e.ids for e in whole.encode_batch(strings, add_special_tokens=False)]
+
+
 def test_token_counts_match_a_unigram_model(docs, nothing):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     scores = token_counts.UnigramPieces(path).scores
@@ -123,6 +139,16 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, nothing):
     assert decontamination.find_leaks(nothing, items).count() == 0 == decontamination.find_leaks(docs, items.limit(0)).count()
 
 
+def test_leaks_with_names_that_open_sentences_and_with_many_numbers(spark):
+    # Invented questions; the first is retold with other names and numbers, the second is copied.
+    told = "{} has {} apples and buys {} more today. {} then gives {} apples to {}. How many are left?"
+    series = "Sort 4 9 2 7 5 1 8 3 in rising order"
+    items = spark.createDataFrame([(1, told.format("Anna", 12, 7, "Anna", 5, "Ben")), (2, series)], "item_id long, text string")
+    texts = [told.format("Tom", 30, 4, "Tom", 9, "Eve"), f"Now try this. {series} please.", "Sort 1 2 3 4 5 6 7 8 in rising order", "Tom has no apples. Eve has 3."]
+    found = decontamination.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(0, 1, 1.0), (1, 2, 1.0)]
+
+
 def test_passages_shared_by_documents(docs, nothing):
     found = {r.doc_id: r for r in passages.find_repeats(docs).collect()}
     assert set(found) == {1, 2, 3, 4, 12}
