@@ -24,6 +24,8 @@ from dayfold.llm.words import LETTERS, LOWER, Block, blocks, distinct, mix
 from dayfold.sources.tables import read_table
 
 BITS = 20
+#: Texts whose features are in memory at once; these take far more room than the texts.
+BLOCK_BYTES = 1 << 18
 SAMPLE = 20_000
 FOLDS = 5
 #: Bytes of a word that make a beginning.
@@ -49,7 +51,7 @@ class Model:
 
 def _features(texts: pa.Array) -> Iterator[tuple]:
     """For each block of texts: the hashed features of all its words, and the document of each."""
-    for block in blocks(texts, kept=LETTERS):
+    for block in blocks(texts, kept=LETTERS, size=BLOCK_BYTES):
         h, doc = block.hash, block.doc
         found, of = [h >> np.uint64(64 - BITS)], [doc]
         for gap in (1, 2):
@@ -80,19 +82,22 @@ def fit(texts: pa.Array, toxic: np.ndarray, rate: float = 1.0, l1: float = 10.0,
 
     Toxic texts are rare, so each weighs as much as the square root of the number
     of others to each of them; otherwise doubtful ones would all pass as clean.
+    Features are found anew each time, as those of all texts would take several times
+    the memory of the texts.
     """
-    rows = []
-    for block, features, doc in _features(texts):
-        pairs = distinct(doc.astype(np.int64) << BITS | features)
-        rows += np.split((pairs & ((1 << BITS) - 1)).astype(np.int32), np.searchsorted(pairs >> BITS, np.arange(1, len(block.rows))))
     z, n = np.zeros((1 << BITS) + 1), np.zeros((1 << BITS) + 1)
     rare = max(1.0, np.sqrt((toxic == 0).sum() / max(1, (toxic == 1).sum())))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) <= l1, 0, (np.sign(z) * l1 - z) / ((1 + np.sqrt(n)) / rate + l2))
 
+    def rows() -> Iterator[np.ndarray]:
+        for block, features, doc in _features(texts):
+            pairs = distinct(doc.astype(np.int64) << BITS | features)
+            yield from np.split(pairs & ((1 << BITS) - 1), np.searchsorted(pairs >> BITS, np.arange(1, len(block.rows))))
+
     for _ in range(epochs):
-        for features, label in zip(rows, toxic, strict=True):
+        for features, label in zip(rows(), toxic, strict=True):
             at = np.append(features, 1 << BITS)
             w = weights(z[at], n[at])
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -30, 30))) - label
@@ -113,14 +118,15 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     known = known.select("doc_id", F.col("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     chosen = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select(F.lit(0).alias("one"), "doc_id", "text", "toxic")
 
-    def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.assign(order=pd.util.hash_array(rows["doc_id"].to_numpy())).sort_values(["order", "toxic"])
-        weights = fit(pa.array(rows["text"], pa.string()), rows["toxic"].to_numpy())
+    def learn(rows: pa.Table) -> pa.Table:
+        toxic = rows["toxic"].to_numpy()
+        order = np.lexsort([toxic, pd.util.hash_array(rows["doc_id"].to_numpy())])
+        weights = fit(rows["text"].cast(pa.large_string()).take(order), toxic[order])
         at = np.flatnonzero(weights)
-        return pd.DataFrame({"feature": at, "weight": weights[at]})
+        return pa.table({"feature": at, "weight": weights[at]})
 
     weights = np.zeros((1 << BITS) + 1)
-    found = chosen.groupBy("one").applyInPandas(learn, "feature long, weight double").toPandas()
+    found = chosen.groupBy("one").applyInArrow(learn, "feature long, weight double").toPandas()
     weights[found["feature"]] = found["weight"]
     return Model(weights)
 
