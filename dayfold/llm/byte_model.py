@@ -32,6 +32,8 @@ FOLDS = 10
 END = 10
 END_WORD = np.uint64(1)
 BUCKET_BYTES = 16 << 20
+#: Codes that a task counts in memory before it sends their counts on.
+HELD_CODES = 1 << 20
 _CACHE_BITS = 21
 
 
@@ -170,6 +172,15 @@ class Model:
     buckets: int
 
 
+def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The different codes of all parts, sorted, and the sums of their counts."""
+    codes, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(codes, kind="stable")
+    codes, n = codes[order], n[order]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
+    return codes[first], np.add.reduceat(n, first)
+
+
 def n_buckets(docs: DataFrame) -> int:
     return 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES
 
@@ -179,12 +190,21 @@ def train(docs: DataFrame) -> Model:
     buckets = n_buckets(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
-            parts = [np.unique(stream(block)[0], return_counts=True) for block in blocks(batch["text"])]
-            if parts:
-                codes, where = np.unique(np.concatenate([c for c, _ in parts]), return_inverse=True)
-                n = np.bincount(where, np.concatenate([n for _, n in parts])).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(bucket_of(codes, buckets)), pa.array(codes.astype(np.int64)), pa.array(n)], ["bucket", "code", "n"])
+            for block in blocks(batch["text"]):
+                parts.append(np.unique(stream(block)[0], return_counts=True))
+                if sum(len(codes) for codes, _ in parts) > HELD_CODES:
+                    parts = [added_up(parts)]
+                    if 2 * len(parts[0][0]) > HELD_CODES:
+                        yield from rows_of(*parts.pop())
+        if parts:
+            yield from rows_of(*added_up(parts))
+
+    def rows_of(codes: np.ndarray, n: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for a in range(0, len(codes), 1 << 17):
+            some = codes[a : a + (1 << 17)]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket_of(some, buckets)), pa.array(some.astype(np.int64)), pa.array(n[a : a + (1 << 17)])], ["bucket", "code", "n"])
 
     def gather(rows: pa.Table) -> pa.Table:
         codes, n = (rows[name].to_numpy() for name in ("code", "n"))
