@@ -1,6 +1,7 @@
 """Corpus operators on small invented texts, against plain Python versions."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -157,13 +158,37 @@ def test_passages_shared_by_documents(docs, nothing):
     assert passages.find_repeats(nothing).count() == 0
 
 
-def test_neighbouring_passages_stay_in_their_first_documents(spark):
+def test_every_removed_word_stays_in_another_document(spark):
     text = prose(21, 170).split()
-    rows = [(2, " ".join(text[70:])), (5, " ".join(text)), (9, " ".join(text[:100]))]
+    parts = {2: range(70, 170), 5: range(170), 9: range(100)}
+    rows = [(i, " ".join(text[k] for k in part)) for i, part in parts.items()]
     found = passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = {r.doc_id: set(parts[r.doc_id][r.first_word : r.first_word + r.n_words]) for r in found if r.removed}
+    assert removed == {5: set(range(70, 170)), 9: set(range(100))}
+    assert set().union(*(set(part) - removed.get(i, set()) for i, part in parts.items())) == set(range(170))
+    assert {r.first_doc for r in found} == {2}
+
+
+def test_near_copies_of_passages_are_found_whole(spark):
+    # Made-up passages, each in two documents amid other words; the second has every kind of edit at every place.
+    rows, planted = [], {}
+    for n, edit in itertools.product((50, 54, 60, 70, 94), ("none", "changed", "added", "left out")):
+        for place in range(0, n, 7):
+            number, passage = 2 * len(planted), prose(1000 + len(planted), n).split()
+            other = passage[:place] + {"none": passage[place : place + 1], "changed": ["other"], "added": ["other", passage[place]], "left out": []}[edit] + passage[place + 1 :]
+            before = 11 + number % 13
+            rows += [(number, f"{prose(5000 + number, 30)} {' '.join(passage)} {prose(6000 + number, 9)}")]
+            rows += [(number + 1, f"{prose(7000 + number, before)} {' '.join(other)} {prose(8000 + number, 40)}")]
+            planted[number + 1] = (edit, place, range(before, before + len(other)))
+    found = passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
     removed = {r.doc_id: range(r.first_word, r.first_word + r.n_words) for r in found if r.removed}
-    assert set(removed) == {5, 9}
-    assert not set(removed[5]) & set(removed[9])
+    assert set(removed) == set(planted)
+    assert {r.doc_id for r in found if not r.removed} == {i - 1 for i in planted}
+    for i, (edit, place, span) in planted.items():
+        near_end = min(place, len(span) - place - 1) < passages.RESUME
+        missing = len(set(span) - set(removed[i]))
+        assert missing <= (passages.RESUME + 1 if near_end and edit != "none" else 0), (i, edit, place)
+        assert len(set(removed[i]) - set(span)) <= 1
 
 
 def test_likelihoods(docs, nothing):
