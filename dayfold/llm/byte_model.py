@@ -34,7 +34,17 @@ END_WORD = np.uint64(1)
 BUCKET_BYTES = 16 << 20
 #: Codes that a task counts in memory before it sends their counts on.
 HELD_CODES = 1 << 20
-_CACHE_BITS = 21
+_CACHE_BITS = 18
+
+
+def packed(values: np.ndarray, kind: str) -> bytes:
+    """An array as bytes to send: all first bytes of its values, then all second ones, which compresses far better."""
+    return np.ascontiguousarray(values, dtype=kind).view("u1").reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def unpacked(data: bytes | pa.Buffer, kind: str) -> np.ndarray:
+    """The array that :func:`packed` was given."""
+    return np.ascontiguousarray(np.frombuffer(data, "u1").reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
 def stream(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -209,12 +219,12 @@ def train(docs: DataFrame) -> Model:
     def gather(rows: pa.Table) -> pa.Table:
         codes, n = (rows[name].to_numpy() for name in ("code", "n"))
         order = np.argsort(codes)
-        return pa.table({"bucket": rows["bucket"][:1], "codes": [codes[order].tobytes()], "n": [n[order].tobytes()]})
+        return pa.table({"bucket": rows["bucket"][:1], "codes": [packed(codes[order], "u8")], "n": [packed(n[order], "i8")]})
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for codes, n in zip(batch["codes"], batch["n"], strict=True):
-                codes, n = np.frombuffer(codes.as_buffer(), "u8"), np.frombuffer(n.as_buffer(), "i8").astype(float)
+                codes, n = unpacked(codes.as_buffer(), "u8"), unpacked(n.as_buffer(), "i8").astype(float)
                 tree, (short, total) = branch(codes, n), shorter(codes, n, SHORT - 1)
                 for bit in range(9):
                     key, value = (short, total) if bit == 8 else (tree.keys[SHORT][bit] & np.uint64((1 << 8 * (SHORT - 1) + bit) - 1), tree.weighted[bit])
@@ -240,15 +250,15 @@ def probabilities(asked: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             out = []
             for at, block, codes, n in zip(*(batch[name] for name in ("bucket", "block", "codes", "n")), strict=True):
-                codes = np.frombuffer(codes.as_buffer(), "u8")
+                codes = unpacked(codes.as_buffer(), "u8")
                 if at.as_py() != bucket:
                     bucket, cache = at.as_py(), tree and tree.cache
                     tree = replace(top, cache=cache)
                 if n.is_valid:
-                    deep = branch(codes, np.frombuffer(n.as_buffer(), "i8").astype(float))
+                    deep = branch(codes, unpacked(n.as_buffer(), "i8").astype(float))
                     tree = Tree(*(a[:SHORT] + b[SHORT:] for a, b in ((top.keys, deep.keys), (top.ones, deep.ones), (top.weights, deep.weights))), cache=tree.cache)
                 else:
-                    out.append((block.as_py(), codes.tobytes(), tree.scores(codes).astype("f4").tobytes()))
+                    out.append((block.as_py(), packed(codes, "u8"), packed(tree.scores(codes), "f4")))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)], ["block", "codes", "scores"])
 
@@ -271,12 +281,14 @@ def questions(dealt: GroupedData, buckets: int) -> DataFrame:
     """``bucket, block, codes``: the different codes of each block of texts, by the bucket that knows them."""
 
     def ask(rows: pa.Table) -> pa.Table:
-        codes = distinct(np.concatenate([distinct(stream(block)[0]) for block in blocks(rows["text"])]))
+        codes = np.zeros(0, np.uint64)
+        for block in blocks(rows["text"]):
+            codes = distinct(np.append(codes, distinct(stream(block)[0])))
         bucket = bucket_of(codes, buckets)
         order = np.argsort(bucket, kind="stable")
         codes, bucket = codes[order], bucket[order]
         cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(codes))
-        parts = [codes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        parts = [packed(codes[a:b], "u8") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
         return pa.table({"bucket": bucket[cuts[:-1]], "block": np.full(len(parts), rows["block"][0].as_py()), "codes": parts})
 
     return dealt.applyInArrow(ask, "bucket long, block long, codes binary")
@@ -290,7 +302,7 @@ PARTS_DDL = "bucket long, block long, head boolean, x0 binary, x1 binary, x2 bin
 
 def _row(bucket: int, number: int, head: bool, **columns: np.ndarray) -> tuple:
     """A block's arrays as bytes; how they are typed is part of each name below."""
-    kept = [np.ascontiguousarray(x, dtype=name[-2:]).tobytes() for name, x in columns.items()]
+    kept = [packed(x, name[-2:]) for name, x in columns.items()]
     return bucket, number, head, *kept, *[b""] * (5 - len(kept))
 
 
@@ -315,15 +327,15 @@ def _uses(block: Block, trained: np.ndarray, number: int, buckets: int) -> Itera
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one bucket: what its words add to each text, and in one more row the counts over all its words."""
     heads, rows = rows[rows["head"]], rows[~rows["head"]]
-    words = [np.frombuffer(x, "u8") for x in rows["x0"]]
+    words = [unpacked(x, "u8") for x in rows["x0"]]
     out = [heads]
     if words:
         different, where = np.unique(np.concatenate(words), return_inverse=True)
-        count = np.bincount(where, np.concatenate([np.frombuffer(x, "i8") for x in rows["x1"]]), minlength=len(different))
+        count = np.bincount(where, np.concatenate([unpacked(x, "i8") for x in rows["x1"]]), minlength=len(different))
         bounds, found = np.append(0, np.cumsum([len(w) for w in words])), []
         for k, row in enumerate(rows.itertuples()):
-            c = np.repeat(count[where[bounds[k] : bounds[k + 1]]], np.frombuffer(row.x2, "i4"))
-            doc, n = np.frombuffer(row.x3, "i4"), np.frombuffer(row.x4, "i4")
+            c = np.repeat(count[where[bounds[k] : bounds[k + 1]]], unpacked(row.x2, "i4"))
+            doc, n = unpacked(row.x3, "i4"), unpacked(row.x4, "i4")
             texts, at = np.unique(doc, return_inverse=True)
             found.append(_row(row.bucket, row.block, False, texts_i4=texts, sums_f8=np.bincount(at, n * np.log10(c + 0.1)), known_i8=np.bincount(at, n * (c > 0))))
         found.append(_row(int(rows["bucket"].iloc[0]), -1, False, totals_i8=np.array([count.sum(), (count > 0).sum()])))
@@ -334,12 +346,12 @@ def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
 def _by_text(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one block: a row for each text from its head and what the buckets sent back."""
     head = rows[rows["head"]].iloc[0]
-    out = pd.DataFrame({"doc_id": np.frombuffer(head.x0, "i8"), "n_tokens": np.frombuffer(head.x1, "i8"), "n_known": 0, "base": 0.0, "score": np.frombuffer(head.x2, "f8")})
+    out = pd.DataFrame({"doc_id": unpacked(head.x0, "i8"), "n_tokens": unpacked(head.x1, "i8"), "n_known": 0, "base": 0.0, "score": unpacked(head.x2, "f8")})
     base, known = np.zeros(len(out)), np.zeros(len(out), dtype=np.int64)
     for row in rows[~rows["head"]].itertuples():
-        texts = np.frombuffer(row.x0, "i4")
-        base[texts] += np.frombuffer(row.x1, "f8")
-        known[texts] += np.frombuffer(row.x2, "i8")
+        texts = unpacked(row.x0, "i4")
+        base[texts] += unpacked(row.x1, "f8")
+        known[texts] += unpacked(row.x2, "i8")
     return out.assign(base=base, n_known=known)
 
 
@@ -361,7 +373,7 @@ def score(docs: DataFrame, model: Model, held_out: Column) -> DataFrame:
     buckets = n_buckets(docs)
 
     def read(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        known = Known(*(np.frombuffer(b"".join(answers[name].to_pylist()), kind) for name, kind in (("codes", "u8"), ("scores", "f4"))))
+        known = Known(*(np.concatenate([unpacked(part.as_buffer(), kind) for part in answers[name]]) for name, kind in (("codes", "u8"), ("scores", "f4"))))
         ids, trained = texts["doc_id"].to_numpy(), texts["trained"].to_numpy()
         number, found = texts["block"][0].as_py() << 32, []
         for block in blocks(texts["text"]):
@@ -378,7 +390,7 @@ def score(docs: DataFrame, model: Model, held_out: Column) -> DataFrame:
     dealt = plain.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(buckets).cast("long"))).groupBy("block")
     answers = probabilities(questions(dealt, model.buckets), model).groupBy("block")
     found = stage(dealt.cogroup(answers).applyInArrow(read, PARTS_DDL).groupBy("bucket").applyInPandas(_add_up, PARTS_DDL), "word-counts")
-    totals = np.sum([np.frombuffer(r["x0"], "i8") for r in found.where("block = -1").select("x0").collect()] or [[0, 0]], axis=0)
+    totals = np.sum([unpacked(r["x0"], "i8") for r in found.where("block = -1").select("x0").collect()] or [[0, 0]], axis=0)
     each = float(np.log10(totals[0] + 0.1 * (totals[1] + 1)))
     texts = found.where("block >= 0").groupBy("block").applyInPandas(_by_text, "doc_id long, n_tokens long, n_known long, base double, score double")
     return texts.select(
