@@ -10,15 +10,13 @@ one micro-batch reads, also on a first start with a long backlog.
 * de-duplicated log, quarantine, hourly and daily counters: every micro-batch is
   added to a store (:mod:`dayfold.plans.increments`), where copies are found among
   the stored records of the same arrival day, so no state grows with the log;
-* active users and days upserted into a loaded target: update-mode aggregation merged
-  into a keyed, day-partitioned table (:mod:`dayfold.streaming.merge_sink`);
+* active users and days upserted into a loaded target: the days that the store changed
+  are merged into a keyed, day-partitioned table (:mod:`dayfold.streaming.merge_sink`);
 * windowed counts: event-time windows closed by a watermark, append mode.
 
-Late records: a record is added to its own hour and day whenever it arrives,
-because the hourly and daily aggregates keep their state by key.  The daily
-article publish rule counts the distinct hours of a day with a bit mask of
-hours (24 bits), so a late record that adds a new hour lowers the day's
-publish when the rule says so.
+Late records: a record is added to its own hour and day whenever it arrives.  Days are
+rolled up again from their stored hours, so a late record that adds a new hour lowers
+an article's publish when the rule says so.
 """
 
 from __future__ import annotations
@@ -31,7 +29,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dayfold import session
-from dayfold.operators.rollup import capped_publish
 from dayfold.plans import increments
 from dayfold.plans.log_jobs import QUARANTINE
 from dayfold.schemas import BEHAVIOR_LOG, LOG_COLUMNS, hourly_columns, daily_columns
@@ -84,67 +81,6 @@ def daily_table(path: str, id_col: str) -> KeyedTable:
     return KeyedTable(path, daily_schema(id_col), (id_col, "day_time"))
 
 
-def _sums(prefix_cols=("publish", "view", "comment")):
-    return [F.sum(c).alias(f"s_{c}") for c in prefix_cols]
-
-
-def hourly_aggregate(usable: DataFrame, id_col: str) -> DataFrame:
-    grouped = usable.groupBy(id_col, "day_time", "hour_time").agg(*_sums())
-    return grouped.select(
-        id_col,
-        (F.col("s_publish") + F.col("s_view") + F.col("s_comment")).alias("behavior_total"),
-        F.col("s_publish").alias("behavior_publish"),
-        F.col("s_view").alias("behavior_view"),
-        F.col("s_comment").alias("behavior_comment"),
-        "day_time",
-        F.col("hour_time").cast("int").alias("hour_time"),
-    )
-
-
-def daily_aggregate(usable: DataFrame, id_col: str, cap_publish: bool) -> DataFrame:
-    """Daily rows straight from records; hours of a day tracked as a bit mask."""
-    hour_bit = F.expr("shiftleft(CAST(1 AS BIGINT), hour_time)")
-    grouped = usable.groupBy(id_col, "day_time").agg(*_sums(), F.bit_or(hour_bit).alias("hours"))
-    hours = F.bit_count("hours").cast("bigint")
-    publish = capped_publish(F.col("s_publish"), hours) if cap_publish else F.col("s_publish")
-    return grouped.select(
-        id_col,
-        (publish + F.col("s_view") + F.col("s_comment")).alias("behavior_total"),
-        publish.alias("behavior_publish"),
-        F.col("s_view").alias("behavior_view"),
-        F.col("s_comment").alias("behavior_comment"),
-        "day_time",
-    )
-
-
-def run_merged(aggregated: DataFrame, table: KeyedTable, checkpoint: str, extra_sink=None,
-               continuous: bool = False):
-    """Run an update-mode aggregation into a keyed table.
-
-    By default the query drains the available input and stops; with
-    ``continuous`` it keeps running on a one-second trigger and the running
-    query is returned.
-    """
-
-    merge = merge_sink.merger(table)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge(batch, batch_id)
-        if extra_sink is not None:
-            extra_sink(batch, batch_id)
-
-    writer = (
-        aggregated.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge_sink.persisted(apply))
-    )
-    if continuous:
-        return writer.trigger(processingTime="1 second").start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    return query
-
-
 def job_layout(spark: SparkSession, name: str, root: str | None) -> StreamLayout:
     """Folders under ``root``, where a later call resumes, or new ones for a single run."""
     return StreamLayout(root or session.fresh_folder(spark, name))
@@ -155,36 +91,51 @@ def log_source(spark: SparkSession, folder: str) -> str:
     return tables.table_path(folder, "behavior_log*")
 
 
+@dataclass(frozen=True)
+class StoredHours:
+    """The hourly counters of users or articles in a store."""
+
+    store: Store
+    grain: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return increments.read_hourly(spark, self.store, self.grain).select(*hourly_columns(self.grain))
+
+
 def stream_hourly_counts(spark: SparkSession, log_path: str, layout: StreamLayout, id_col: str,
                          zone: str = "UTC", max_files_per_trigger: int | None = None,
                          continuous: bool = False):
-    """Hourly counters per id kept in ``layout.output``.
+    """Hourly counters per id kept in a store in ``layout.output``.
 
     Returns the table, or the running query when ``continuous``.  A restart
     with the same layout resumes from the checkpoint: finished micro-batches
     are not read again, and an unfinished one is replayed from its start.
     """
-    session.ensure_checkpointing(spark)
-    table = hourly_table(layout.output, id_col)
-    if not _exists(spark, table):
-        merge_sink.initialise(spark, table)
-    stream = sources.read_log_stream(spark, log_path, max_files_per_trigger)
-    usable = sources.usable_stream(stream, zone)
-    query = run_merged(hourly_aggregate(usable, id_col), table, layout.checkpoint, continuous=continuous)
-    return query if continuous else table
+    store = Store(layout.output)
+    query = stream_into_store(spark, log_path, layout, zone, max_files_per_trigger, continuous=continuous, hourly=[id_col], daily=[])
+    return query if continuous else StoredHours(store, id_col)
 
 
 def stream_daily_rollup(spark: SparkSession, log_path: str, layout: StreamLayout, id_col: str,
                         zone: str = "UTC", extra_sink=None, table: KeyedTable | None = None,
                         max_files_per_trigger: int | None = None) -> KeyedTable:
-    """Daily counters per id kept in ``table``; resumes like :func:`stream_hourly_counts`."""
-    session.ensure_checkpointing(spark)
+    """Daily counters per id kept in ``table``; resumes like :func:`stream_hourly_counts`.
+
+    The counters come from a store beside the table.  Every micro-batch merges the days
+    that the store changed last, so a replayed one merges the same rows again.
+    """
     table = table or daily_table(layout.output, id_col)
     if not _exists(spark, table):
         merge_sink.initialise(spark, table)
-    stream = sources.read_log_stream(spark, log_path, max_files_per_trigger)
-    usable = sources.usable_stream(stream, zone)
-    run_merged(daily_aggregate(usable, id_col, cap_publish=(id_col == "aid")), table, layout.checkpoint, extra_sink)
+    store = Store(layout.part("store"))
+
+    def merge(batch_id: int) -> None:
+        changed = versions.read_last(spark, store, increments.DAILY[id_col])
+        merge_sink.merge_batch(changed, table)
+        if extra_sink is not None:
+            extra_sink(changed, batch_id)
+
+    stream_into_store(spark, log_path, layout, zone, max_files_per_trigger, store, merge, hourly=[id_col], daily=[id_col])
     return table
 
 
@@ -198,18 +149,26 @@ def _exists(spark: SparkSession, table: KeyedTable) -> bool:
         return False
 
 
-def stream_into_store(spark: SparkSession, log_path: str, layout: StreamLayout, zone: str = "UTC", max_files_per_trigger: int | None = None, **kept) -> Store:
-    """Add the log to the store in ``layout.output`` as it arrives; ``kept`` is passed to :func:`increments.add_records`.
+def stream_into_store(spark: SparkSession, log_path: str, layout: StreamLayout, zone: str = "UTC", max_files_per_trigger: int | None = None,
+                      store: Store | None = None, after=None, continuous: bool = False, **kept):
+    """Add the log to a store, by default in ``layout.output``, as it arrives; ``kept`` is passed to :func:`increments.add_records`.
 
     A replayed micro-batch changes nothing, because its records are known by then.
+    ``after`` is called with the number of each micro-batch that was added.  The query
+    drains the available input and stops, and the store is returned; with ``continuous``
+    it keeps running on a one-second trigger and the running query is returned.
     """
-    store = Store(layout.output)
+    store = store or Store(layout.output)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         increments.add_records(batch, store, zone, **kept)
+        if after is not None:
+            after(batch_id)
 
     stream = sources.read_log_stream(spark, log_path, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", layout.checkpoint).foreachBatch(add)
+    if continuous:
+        return writer.trigger(processingTime="1 second").start()
     writer.trigger(availableNow=True).start().awaitTermination()
     return store
 

@@ -1,15 +1,14 @@
-"""A keyed table kept current from streaming aggregates.
+"""A keyed table kept current from changed rows.
 
-Streaming aggregations run in update mode: each micro-batch carries the new
-totals of the keys it changed.  ``merge_batch`` folds them into a Parquet
-table partitioned by ``day_time``: for the days the batch touches, rows of
-the changed keys are replaced and all other rows kept; every other day is
-left alone (dynamic partition overwrite).  The merged days are checkpointed
-before the overwrite, so the write never reads the partitions it replaces.
+Each micro-batch brings the new totals of the keys it changed.  ``merge_batch``
+folds them into a Parquet table partitioned by ``day_time``: for the days the
+batch touches, rows of the changed keys are replaced and all other rows kept;
+every other day is left alone.  Dynamic partition overwrite puts the new days
+in place only after all of them are written, so the write may read the days
+that it replaces.
 
 A replayed micro-batch (after a failure between the write and the commit)
-carries the same totals, because the aggregation state is restored to the
-same version, so merging it again leaves the same table.
+carries the same totals, so merging it again leaves the same table.
 """
 
 from __future__ import annotations
@@ -35,6 +34,10 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        stored = T.StructType([self.schema[c] for c in _storage_order(self)])
+        return spark.read.schema(stored).parquet(self.path).select(*self.columns)
+
 
 def _storage_order(table: KeyedTable) -> list[str]:
     return [c for c in table.columns if c != "day_time"] + ["day_time"]
@@ -46,11 +49,9 @@ def initialise(spark: SparkSession, table: KeyedTable, rows: DataFrame | None =
     seed.select(*_storage_order(table)).write.mode("overwrite").partitionBy("day_time").parquet(table.path)
 
 
-def read(spark: SparkSession, table: KeyedTable) -> DataFrame:
-    stored = T.StructType(
-        [table.schema[c] for c in _storage_order(table)]
-    )
-    return spark.read.schema(stored).parquet(table.path).select(*table.columns)
+def read(spark: SparkSession, table) -> DataFrame:
+    """The rows of a keyed table, or of another one that can ``read`` itself."""
+    return table.read(spark)
 
 
 def read_days(table: KeyedTable, changed: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def merge_batch(changed: DataFrame, table: KeyedTable) -> None:
     for key in table.keys:
         condition = condition & in_touched[key].eqNullSafe(changed_keys[f"changed_{key}"])
     kept = in_touched.join(changed_keys, condition, "left_anti")
-    merged = kept.unionByName(changed).checkpoint(eager=True)
+    merged = kept.unionByName(changed)
     (
         rebalanced(merged.select(*_storage_order(table)), "day_time")
         .write.mode("overwrite")
@@ -77,30 +78,3 @@ def merge_batch(changed: DataFrame, table: KeyedTable) -> None:
         .partitionBy("day_time")
         .parquet(table.path)
     )
-
-
-def merger(table: KeyedTable):
-    """A ``foreachBatch`` function merging each micro-batch into ``table``."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch, table)
-
-    return apply
-
-
-def persisted(apply):
-    """Wrap a ``foreachBatch`` function so the micro-batch is computed once.
-
-    The batch frame is read several times (touched days, keys, rows); it is
-    persisted for the duration of the call and released afterwards.
-    """
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            apply(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run
-

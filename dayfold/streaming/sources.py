@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dayfold.functions import event_time
 from dayfold.operators import behavior_log
 from dayfold.schemas import BEHAVIOR_LOG, LOG_COLUMNS
 
@@ -41,33 +40,6 @@ def parsed_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:
     )
 
 
-def usable_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Parsed usable records, each ``log_id`` once: ``log_id, uid, aid,
-    publish, view, comment, hour_bucket, day_time, hour_time, received_at``.
-
-    Values are parsed before the de-duplication and filtered after it, so the
-    filter reads plain columns above the de-duplication instead of being
-    pushed down as a copy of the parse.
-    """
-    checked = dedup_stream(parsed_stream(stream, zone))
-    usable = checked.where(
-        F.col("parsed_publish").isNotNull()
-        & F.col("parsed_view").isNotNull()
-        & F.col("parsed_comment").isNotNull()
-        & F.col("hour_bucket").isNotNull()
-    )
-    return usable.select(
-        "log_id",
-        "uid",
-        "aid",
-        *[F.col(f"parsed_{c}").alias(c) for c in behavior_log.TEXT_COUNTERS],
-        "hour_bucket",
-        event_time.event_day(F.col("hour_bucket"), zone).alias("day_time"),
-        event_time.hour_of_day(F.col("hour_bucket"), zone).alias("hour_time"),
-        "received_at",
-    )
-
-
 def quarantine_stream(stream: DataFrame, zone: str = "UTC") -> DataFrame:
     """Records the hourly job cannot use, each ``log_id`` once, with reasons."""
     checked = dedup_stream(parsed_stream(stream, zone))

@@ -60,6 +60,14 @@ def test_stream_hourly_counts_equal_the_batch_job(spark, scratch):
     assert ("u1", 1, 0, 0, 1, "2025-03-04", 23) in rows(got)
 
 
+def test_counters_keep_no_state_that_grows_with_the_log(spark, scratch):
+    write_files(spark, f"{scratch}/log")
+    for run in (jobs.stream_hourly_counts, jobs.stream_daily_rollup):
+        layout = jobs.StreamLayout(f"{scratch}/{run.__name__}")
+        run(spark, f"{scratch}/log", layout, "uid", max_files_per_trigger=1)
+        assert "commits" in os.listdir(layout.checkpoint) and "state" not in os.listdir(layout.checkpoint)
+
+
 def test_stream_goes_on_after_a_stop_with_input_unread(spark, scratch):
     write_files(spark, f"{scratch}/log")
     # Made-up third delivery.
