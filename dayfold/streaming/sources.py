@@ -2,9 +2,9 @@
 
 The log is read with its declared schema from a folder (or glob) of Parquet
 files; each new file is picked up once, and progress is kept in the query's
-checkpoint.  Copies of a record are dropped by ``log_id`` alone, so a record is
-kept however late or out of order its file is delivered.  The state holds every
-``log_id`` seen; keep it in the RocksDB state store for long-running jobs.
+checkpoint.  ``dedup_stream`` drops copies of a record by ``log_id`` alone, so a
+record is kept however late or out of order its file is delivered.  Its state holds
+every ``log_id`` seen; the counting jobs look copies up in their store instead.
 """
 
 from __future__ import annotations
