@@ -6,8 +6,12 @@ among its runs of words; neighbouring paragraphs mostly share it, and it is kept
 ``band_size`` tunes paragraphs and runs so that two similar passages always agree in a
 value.  Paragraphs that do are joined with the first document that has the value,
 followed word by word to both sides, over single edits too, and kept if the exact
-Jaccard similarity of their word shingles is high enough.  Components of the matches
-are the repeated passages.
+Jaccard similarity of their word shingles is high enough.
+
+The first document may have little more than the value, while later ones share a whole
+passage.  Where it does not match, documents are therefore compared once more, by
+values of whole passages: all that agree in one match each other, so that again the
+first stands for all.  Components of the matches are the repeated passages.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from pyspark.sql import functions as F
 from dayfold.llm import bloom
 from dayfold.llm.components import components
 from dayfold.llm.staging import attach, documents, row_key, stage
-from dayfold.llm.words import blocks, mix
+from dayfold.llm.words import Block, blocks, mix
 
 WORDS = 50
 SHINGLE = 5
@@ -86,7 +90,8 @@ def signatures(docs: DataFrame, run: int, reach: int, least: int) -> DataFrame:
 def unchanged_pieces(met: DataFrame, run: int) -> DataFrame:
     """Stretches of a document that stand in an earlier one word for word, from single values that both have.
 
-    ``doc_id, row, start, end`` and ``first, other, other_start, other_end`` of the earlier document.
+    ``doc_id, row, start, end`` and ``first, other, other_start, other_end`` of the earlier document;
+    ``bands`` are those values of the piece that further rows have.
     """
     leader = met.groupBy("band").agg(F.min(F.struct("doc_id", "row", "place")).alias("one"), F.count(F.lit(1)).alias("rows"))
     leader = leader.select("band", "rows", F.col("one.doc_id").alias("first"), F.col("one.row").alias("other"), F.col("one.place").alias("other_place"))
@@ -94,8 +99,15 @@ def unchanged_pieces(met: DataFrame, run: int) -> DataFrame:
     line = Window.partitionBy("row", "other", "shift").orderBy("place")
     pairs = pairs.withColumn("opens", F.coalesce(F.col("place") > F.lag("place").over(line) + run, F.lit(True)).cast("int"))
     pairs = pairs.withColumn("piece", F.sum("opens").over(line))
-    found = pairs.groupBy("row", "other", "shift", "piece").agg(F.min("doc_id").alias("doc_id"), F.min("first").alias("first"), F.min("place").alias("start"), (F.max("place") + run).alias("end"))
-    return found.select("doc_id", "row", "start", "end", "first", "other", (F.col("start") - F.col("shift")).alias("other_start"), (F.col("end") - F.col("shift")).alias("other_end"))
+    found = pairs.groupBy("row", "other", "shift", "piece").agg(F.min("doc_id").alias("doc_id"), F.min("first").alias("first"), F.min("place").alias("start"), (F.max("place") + run).alias("end"),
+                                                                 F.collect_list(F.when(F.col("rows") > 2, F.col("band"))).alias("bands"))
+    return found.select("doc_id", "row", "start", "end", "first", "other", (F.col("start") - F.col("shift")).alias("other_start"), (F.col("end") - F.col("shift")).alias("other_end"), "bands")
+
+
+def with_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """``places``, which has one line for each ``row``, with the document's id and text."""
+    texts = bloom.within(docs.select("doc_id", "row", "text"), "row", places).dropDuplicates(["row"])
+    return texts.join(places, "row")
 
 
 def surroundings(docs: DataFrame, pieces: DataFrame, reach: int) -> DataFrame:
@@ -118,8 +130,7 @@ def surroundings(docs: DataFrame, pieces: DataFrame, reach: int) -> DataFrame:
                         sides = [pa.array(list(side), pa.list_(pa.int32())) for side in sides]
                         yield pa.RecordBatch.from_arrays([spot[part], *sides], ["spot", "before", "after"])
 
-    texts = bloom.within(docs.select("row", "text"), "row", places).dropDuplicates(["row"])
-    return texts.join(places, "row").select("text", "at").mapInArrow(read, "spot long, before array<int>, after array<int>")
+    return with_texts(docs, places).select("text", "at").mapInArrow(read, "spot long, before array<int>, after array<int>")
 
 
 def _equal_words(x: np.ndarray, y: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
@@ -175,6 +186,104 @@ def whole_matches(pieces: DataFrame, around: DataFrame, least: int, similarity:
     return rows.select(*columns, "mine", "theirs").mapInArrow(check, ", ".join(f"{name} long" for name in columns))
 
 
+def open_places(met: DataFrame, pieces: DataFrame, matches: DataFrame) -> DataFrame:
+    """``row, places``: where documents have values in common whose first document does not match one of them."""
+    there = F.xxhash64("other", "other_start", "other_end").alias("there")
+    failed = pieces.where(F.size("bands") > 0).select("row", there, "bands").join(matches.select("row", "there"), ["row", "there"], "left_anti")
+    bands = stage(failed.select(F.explode("bands").alias("band")).distinct(), "open-bands")
+    bits = bloom.filter_bits(bands.count())
+    return bloom.maybe(met, "band", bloom.build(bands, "band", bits), bits, "open").where("open").groupBy("row").agg(F.collect_list("place").alias("places"))
+
+
+def both_ways(block: Block, lists: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """A block's words forwards and then backwards, with all values of its documents' lists.
+
+    Each value comes with its document's row, first word and end in that order of words.
+    """
+    lists = lists.slice(block.rows.start, len(block.rows))
+    doc = np.repeat(np.arange(len(block.rows)), lists.value_lengths().to_numpy())
+    value, first, end = lists.flatten().to_numpy().astype(np.int64), block.first[:-1][doc], block.first[1:][doc]
+    yield 0, block.hash, doc + block.rows.start, value, first, end
+    yield 1, block.hash[::-1], doc + block.rows.start, value, len(block.hash) - end, len(block.hash) - first
+
+
+def branches(docs: DataFrame, places: DataFrame, run: int, reach: int) -> DataFrame:
+    """``row, at``: where documents that agree in a paragraph with an open place go apart.
+
+    Documents are read forwards and backwards; ``at`` holds twice the number of words up
+    to there, and one more if they are counted from the end.  A few others are among them.
+    """
+    size = run + reach - 1
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                if len(block.hash) < size:
+                    continue
+                for backwards, h, doc, place, first, end in both_ways(block, batch["places"]):
+                    place = first + (end - first - run - place if backwards else place)
+                    at, which = np.unique(place[:, None] + run + np.arange(reach), return_index=True)
+                    doc, first, end = (column[which // reach] for column in (doc, first, end))
+                    inside = (at - size >= first) & (at <= end)
+                    at, doc, first, end = at[inside], doc[inside], first[inside], end[inside]
+                    paragraph = np.full(len(at), backwards, np.uint64)
+                    for k in range(size):
+                        paragraph = paragraph * _BASE + h[at - size + k]
+                    following = np.where(at < end, np.append(h, np.uint64(0))[at], np.uint64(0))
+                    columns = [pa.array((2 * (at - first) + backwards).astype(np.int32)), pa.array(mix(paragraph).view(np.int64)), pa.array(following.view(np.int64))]
+                    yield pa.RecordBatch.from_arrays([batch["row"].take(pa.array(doc)), *columns], ["row", "at", "paragraph", "following"])
+
+    ends = stage(with_texts(docs, places).select("row", "text", "places").mapInArrow(read, "row long, at int, paragraph long, following long"), "paragraph-ends")
+    apart = ends.groupBy("paragraph").agg(F.min("following").alias("low"), F.max("following").alias("high")).where("low < high").select("paragraph")
+    apart = stage(apart, "branching-paragraphs")
+    bits = bloom.filter_bits(apart.count())
+    found = bloom.maybe(ends, "paragraph", bloom.build(apart, "paragraph", bits), bits, "open").where("open")
+    return stage(found.groupBy("row").agg(F.collect_list("at").alias("places")), "branches")
+
+
+def passage_values(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
+    """``doc_id, row, place, band``: values of whole passages of ``least`` words around the places of :func:`branches`.
+
+    A passage has a longer part before the place and a shorter one after it, once from the
+    next word on and once from the one after.  Texts that differ there by one word, or
+    not at all, thus have a value in common.  Parts have multiples of ``SHINGLE`` words:
+    passages of ``SHINGLE`` words more always contain two such parts.  ``place`` is where
+    the last :func:`passage_part` words of the longer part begin.
+    """
+    whole, long_part = least // SHINGLE * SHINGLE, passage_part(least)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["text"]):
+                if len(block.hash) < whole:
+                    continue
+                for backwards, h, doc, at, first, end in both_ways(block, batch["places"]):
+                    mine = at % 2 == backwards
+                    doc, at, first, end = doc[mine], first[mine] + at[mine] // 2, first[mine], end[mine]
+                    few = np.zeros(len(h) - SHINGLE + 1, np.uint64)
+                    for k in range(SHINGLE):
+                        few = few * _BASE + h[k : k + len(few)]
+                    values = {0: np.zeros(len(h) + 1, np.uint64), SHINGLE: mix(few)}  # of so many words from each word on
+                    for k in range(SHINGLE, whole, SHINGLE):
+                        values[k + SHINGLE] = mix(values[k][:-SHINGLE] * _BASE + values[SHINGLE][k:])
+                    for size in range(long_part, whole + 1, SHINGLE):
+                        for left_out in range(2 if size < whole else 1):
+                            fits = (at - size >= first) & (at + left_out + whole - size <= end)
+                            spot = at[fits]
+                            band = mix((values[size][spot - size] * _BASE + values[whole - size][spot + left_out]) * _BASE + np.uint64(2 * size + backwards))
+                            place = end[fits] - spot if backwards else spot - first[fits] - long_part
+                            rows = pa.array(doc[fits])
+                            columns = [batch["doc_id"].take(rows), batch["row"].take(rows), pa.array(place.astype(np.int32)), pa.array(band.view(np.int64))]
+                            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "place", "band"])
+
+    return with_texts(docs, places).select("doc_id", "row", "text", "places").mapInArrow(cut, "doc_id long, row long, place int, band long")
+
+
+def passage_part(least: int) -> int:
+    """Words that the longer part of a passage has at least, in :func:`passage_values`."""
+    return (least // SHINGLE + 1) // 2 * SHINGLE
+
+
 def stretches(matches: DataFrame) -> DataFrame:
     """``doc_id, row, start, end, removed, links``: each document's repeated words as stretches that do not overlap.
 
@@ -201,6 +310,30 @@ def stretches(matches: DataFrame) -> DataFrame:
     return spans.mapInArrow(merge, "doc_id long, row long, start long, end long, removed boolean, links array<long>")
 
 
+def meeting(values: DataFrame) -> DataFrame:
+    """The rows whose value another document has too, and a few that met nobody: these are their own first places."""
+    often = values.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("band")
+    often = stage(often, "bands")
+    bits = bloom.filter_bits(often.count())
+    return stage(bloom.maybe(values, "band", bloom.build(often, "band", bits), bits, "met").where("met").drop("met"), "met-paragraphs")
+
+
+def followed(docs: DataFrame, pieces: DataFrame, reach: int, least: int, similarity: float) -> DataFrame:
+    """The matches that the pieces belong to."""
+    around = stage(surroundings(docs, pieces, reach), "surroundings")
+    return stage(whole_matches(pieces, around, least, similarity), "matches")
+
+
+def passage_similarity(words: int, least: int, similarity: float) -> float:
+    """The similarity to ask of passages that agree in a value of :func:`passage_values`.
+
+    If passages of ``words`` words may differ in one, those that agree in the ``least``
+    words of a value do too, though so few words are a little less similar.
+    """
+    lowest, full = ((n - 2 * (SHINGLE - 1)) / (n + 2) for n in (least // SHINGLE * SHINGLE, words - 1))
+    return min(similarity, lowest) if similarity <= full else similarity
+
+
 def find_repeats(docs: DataFrame, words: int = WORDS, similarity: float = 0.8) -> DataFrame:
     """Every passage that another document has as well, or nearly so.
 
@@ -213,20 +346,21 @@ def find_repeats(docs: DataFrame, words: int = WORDS, similarity: float = 0.8) -
 
     Null, empty and shorter texts have none; a row stored twice counts once, rows
     that share an id but not their text are compared with each other; rows without an id are
-    left out.  Of documents with the same value, the one with the smallest id is compared.
+    left out.
     """
     run, reach = band_size(words, similarity)
     least = words - SHINGLE
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), "text")
     cut = stage(signatures(docs, run, reach, least), "signatures")
-    often = cut.groupBy("band").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high").select("band")
-    often = stage(often, "bands")
-    bits = bloom.filter_bits(often.count())
-    met = bloom.maybe(cut, "band", bloom.build(often, "band", bits), bits, "met").where("met").drop("met")
-    met = stage(met, "met-paragraphs")  # a few met nobody: these are their own first places
+    met = meeting(cut)
     pieces = stage(unchanged_pieces(met, run), "pieces")
-    around = stage(surroundings(docs, pieces, words - run), "surroundings")
-    found = stage(stretches(stage(whole_matches(pieces, around, least, similarity), "matches")), "stretches")
+    matches = followed(docs, pieces, words - run, least, similarity)
+    places = stage(open_places(met, pieces, matches), "open-places")
+    if not places.isEmpty():
+        met = meeting(stage(passage_values(docs, branches(docs, places, run, reach), least), "passage-values"))
+        pieces = stage(unchanged_pieces(met, passage_part(least)).drop("bands"), "passage-pieces")
+        matches = matches.unionByName(followed(docs, pieces, words - run, least, passage_similarity(words, least, similarity)))
+    found = stage(stretches(matches), "stretches")
     found = found.withColumn("node", F.xxhash64("row", "start"))
     cluster = components(found.select(F.col("node").alias("a"), F.explode("links").alias("b")))
     named = stage(found.join(cluster, "node"), "clusters")

@@ -169,6 +169,23 @@ def test_every_removed_word_stays_in_another_document(spark):
     assert {r.first_doc for r in found} == {2}
 
 
+def test_passages_are_found_where_earlier_documents_have_parts_of_them(spark):
+    # Made-up passages: early documents have 40 words of each, too few to count; two later ones share it whole, or but for a word.
+    rows, planted = [], {}
+    for number, (edit, place) in enumerate([("none", 0), *itertools.product(("changed", "added", "left out"), (3, 12, 27, 33, 44))]):
+        passage = prose(100 + number, 60 if edit == "none" else 50).split()
+        other = passage[:place] + {"none": passage[place : place + 1], "changed": ["other"], "added": ["other", passage[place]], "left out": []}[edit] + passage[place + 1 :]
+        for k, part in enumerate((passage[:40], passage[-40:], passage[5:45], other[:40], other[-40:], other[5:45])):
+            rows.append((10 * number + k, f"{prose(2000 + 10 * number + k, 30)} {' '.join(part)} {prose(3000 + 10 * number + k, 30)}"))
+        rows += [(1000 + 2 * number + k, f"{prose(4000 + 2 * number + k, 40)} {' '.join(part)} {prose(5000 + 2 * number + k, 40)}") for k, part in enumerate((passage, other))]
+        planted[1001 + 2 * number] = (edit, place, range(40, 40 + len(other)))
+    found = {r.doc_id: r for r in passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    for i, (edit, place, span) in planted.items():
+        assert i in found and found[i].removed and found[i].first_doc == i - 1, (edit, place)
+        assert len(set(span) - set(range(found[i].first_word, found[i].first_word + found[i].n_words))) <= passages.RESUME + 1, (edit, place)
+        assert not found[i - 1].removed
+
+
 def test_near_copies_of_passages_are_found_whole(spark):
     # Made-up passages, each in two documents amid other words; the second has every kind of edit at every place.
     rows, planted = [], {}
