@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from dayfold.llm import bloom
 from dayfold.llm.components import components
-from dayfold.llm.staging import attach, documents, row_key, stage
+from dayfold.llm.staging import attach, documents, kept, row_key, stage
 from dayfold.llm.words import Block, blocks, mix
 
 WORDS = 50
@@ -87,20 +87,24 @@ def signatures(docs: DataFrame, run: int, reach: int, least: int) -> DataFrame:
     return docs.mapInArrow(cut, "doc_id long, row long, place int, band long")
 
 
-def unchanged_pieces(met: DataFrame, run: int) -> DataFrame:
+def unchanged_pieces(met: DataFrame, run: int, with_bands: bool = True) -> DataFrame:
     """Stretches of a document that stand in an earlier one word for word, from single values that both have.
 
     ``doc_id, row, start, end`` and ``first, other, other_start, other_end`` of the earlier document;
-    ``bands`` are those values of the piece that further rows have.
+    ``bands`` are those values of the piece that further rows have, or empty if they are not wanted.
     """
     leader = met.groupBy("band").agg(F.min(F.struct("doc_id", "row", "place")).alias("one"), F.count(F.lit(1)).alias("rows"))
     leader = leader.select("band", "rows", F.col("one.doc_id").alias("first"), F.col("one.row").alias("other"), F.col("one.place").alias("other_place"))
     pairs = attach(met, stage(leader, "first-places"), "band", "rows").where("row <> other").withColumn("shift", F.col("place") - F.col("other_place"))
+    # Two documents mostly agree in many values, several at one place: their places travel as one set.
+    band = F.when(F.col("rows") > 2, F.col("band")) if with_bands else F.lit(None).cast("long")
+    pairs = pairs.groupBy("row", "other", "shift").agg(F.min("doc_id").alias("doc_id"), F.min("first").alias("first"), F.collect_set(F.struct("place", band.alias("band"))).alias("at"))
+    pairs = pairs.select("row", "other", "shift", "doc_id", "first", F.inline("at"))
     line = Window.partitionBy("row", "other", "shift").orderBy("place")
     pairs = pairs.withColumn("opens", F.coalesce(F.col("place") > F.lag("place").over(line) + run, F.lit(True)).cast("int"))
     pairs = pairs.withColumn("piece", F.sum("opens").over(line))
     found = pairs.groupBy("row", "other", "shift", "piece").agg(F.min("doc_id").alias("doc_id"), F.min("first").alias("first"), F.min("place").alias("start"), (F.max("place") + run).alias("end"),
-                                                                 F.collect_list(F.when(F.col("rows") > 2, F.col("band"))).alias("bands"))
+                                                                 F.collect_list("band").alias("bands"))
     return found.select("doc_id", "row", "start", "end", "first", "other", (F.col("start") - F.col("shift")).alias("other_start"), (F.col("end") - F.col("shift")).alias("other_end"), "bands")
 
 
@@ -241,8 +245,8 @@ def branches(docs: DataFrame, places: DataFrame, run: int, reach: int) -> DataFr
     return stage(found.groupBy("row").agg(F.collect_list("at").alias("places")), "branches")
 
 
-def passage_values(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
-    """``doc_id, row, place, band``: values of whole passages of ``least`` words around the places of :func:`branches`.
+def passage_values(texts: DataFrame, least: int) -> DataFrame:
+    """``doc_id, row, place, band``: values of whole passages of ``least`` words around the ``places`` of :func:`branches`.
 
     A passage has a longer part before the place and a shorter one after it, once from the
     next word on and once from the one after.  Texts that differ there by one word, or
@@ -276,7 +280,7 @@ def passage_values(docs: DataFrame, places: DataFrame, least: int) -> DataFrame:
                             columns = [batch["doc_id"].take(rows), batch["row"].take(rows), pa.array(place.astype(np.int32)), pa.array(band.view(np.int64))]
                             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "place", "band"])
 
-    return with_texts(docs, places).select("doc_id", "row", "text", "places").mapInArrow(cut, "doc_id long, row long, place int, band long")
+    return texts.select("doc_id", "row", "text", "places").mapInArrow(cut, "doc_id long, row long, place int, band long")
 
 
 def passage_part(least: int) -> int:
@@ -351,14 +355,16 @@ def find_repeats(docs: DataFrame, words: int = WORDS, similarity: float = 0.8) -
     run, reach = band_size(words, similarity)
     least = words - SHINGLE
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), row_key().alias("row"), "text")
-    cut = stage(signatures(docs, run, reach, least), "signatures")
-    met = meeting(cut)
+    with kept(signatures(docs, run, reach, least)) as values:
+        met = meeting(values)
     pieces = stage(unchanged_pieces(met, run), "pieces")
     matches = followed(docs, pieces, words - run, least, similarity)
     places = stage(open_places(met, pieces, matches), "open-places")
     if not places.isEmpty():
-        met = meeting(stage(passage_values(docs, branches(docs, places, run, reach), least), "passage-values"))
-        pieces = stage(unchanged_pieces(met, passage_part(least)).drop("bands"), "passage-pieces")
+        # There are many values for each text, so they are made twice rather than stored.
+        with kept(with_texts(docs, branches(docs, places, run, reach))) as texts:
+            met = meeting(passage_values(texts, least))
+        pieces = stage(unchanged_pieces(met, passage_part(least), with_bands=False).drop("bands"), "passage-pieces")
         matches = matches.unionByName(followed(docs, pieces, words - run, least, passage_similarity(words, least, similarity)))
     found = stage(stretches(matches), "stretches")
     found = found.withColumn("node", F.xxhash64("row", "start"))

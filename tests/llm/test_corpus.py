@@ -186,6 +186,21 @@ def test_passages_are_found_where_earlier_documents_have_parts_of_them(spark):
         assert not found[i - 1].removed
 
 
+def test_texts_that_share_nothing_store_next_to_nothing(spark, monkeypatch):
+    stored = []
+
+    def record(frame, name):
+        stored.append(stage(frame, name))
+        return stored[-1]
+
+    stage = passages.stage
+    monkeypatch.setattr(passages, "stage", record)
+    rows = [(i, prose(7000 + i, 300)) for i in range(40)]
+    assert passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    # The texts have some 2,000 values.
+    assert sum(frame.count() for frame in stored) < 100
+
+
 def test_near_copies_of_passages_are_found_whole(spark):
     # Made-up passages, each in two documents amid other words; the second has every kind of edit at every place.
     rows, planted = [], {}
