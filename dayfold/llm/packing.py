@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -26,10 +27,17 @@ END = 1
 CACHE_BYTES = 16 << 20
 SLICE_BYTES = 8 << 20
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("token_ids", pa.binary()), ("doc_tokens", pa.int64())])
+#: Characters that stand for bytes in the vocabulary, where they differ from Latin-1.
+_AS_CHARACTERS = {byte: 256 + k for k, byte in enumerate((*range(33), *range(127, 161), 173))}
 _PLAIN = re.compile(r"([^\W\d_]+)([!-/:-@\[-^`{-~]*)")
 _encoders: dict[str, WordEncoder] = {}
 
 
+def _packed(ids: list[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of whole texts, encoding each different word once.
 
@@ -40,11 +48,10 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.as_characters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.known: dict[str, bytes] = {}
         self.size = 0
 
@@ -52,11 +59,11 @@ class WordEncoder:
         """Ids of a word of letters alone, straight from the merge table."""
         word = word.lower()
         if not word.isascii():
-            word = self.as_characters.pre_tokenize_str(word)[0][0]
-        return np.array([t.id for t in self.model.tokenize(word)], dtype="<u4").tobytes()
+            word = word.encode().decode("latin-1").translate(_AS_CHARACTERS)
+        return _packed([t.id for t in self.model.tokenize(word)])
 
     def _any(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def _kept(self, part: str, ids: bytes) -> bytes:
         self.size += len(part) + len(ids) + 150
@@ -67,6 +74,8 @@ class WordEncoder:
         return ids
 
     def word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():
+            return self.known.get(word) or self._kept(word, self._letters(word))
         plain = _PLAIN.fullmatch(word)
         # Signs such as the raised 2 count as word characters, but are no letters.
         if not plain or not plain[1].isalpha() or not (word.isascii() or max(word) < "ɐ" and "İ" not in word and unicodedata.is_normalized("NFC", word)):
@@ -81,7 +90,7 @@ class WordEncoder:
         """All ids of the texts, each text followed by the end token, and how many each text has."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        ids = [self.word(w) for w in coded.dictionary.to_pylist()] + [np.array([END], dtype="<u4").tobytes()]
+        ids = [self.word(w) for w in coded.dictionary.to_pylist()] + [_packed([END])]
         table, sizes = np.frombuffer(b"".join(ids), dtype="<u4"), np.array([len(x) // 4 for x in ids])
         bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
         order = np.insert(coded.indices.to_numpy(), bounds[1:], len(ids) - 1)

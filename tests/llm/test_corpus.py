@@ -110,6 +110,7 @@ def test_words_of_letters_and_signs_have_the_tokenizers_ids():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole, encoder, rng = Tokenizer.from_file(path), packing.WordEncoder(path), random.Random(3)
     strings = ["20 m²", "km³ of water", "x² + y²", "note¹", "½ or ¼"] + ["".join(rng.choices("aBzéßñªºİΩж²³¹½Ⅷ٣7'.,!-_ \n", k=rng.randrange(1, 9))) for _ in range(20_000)]
+    strings += [chr(code) + "a" for code in range(0xA1, 0x250)]
     ids, sizes = encoder.encode(pa.array(strings))
     ends = np.cumsum(sizes)
     assert [ids[b - n : b - 1].tolist() for b, n in zip(ends, sizes, strict=True)] == [e.ids for e in whole.encode_batch(strings, add_special_tokens=False)]
