@@ -69,8 +69,9 @@ def merge_batch(changed: DataFrame, table: KeyedTable) -> None:
     condition = F.lit(True)
     for key in table.keys:
         condition = condition & in_touched[key].eqNullSafe(changed_keys[f"changed_{key}"])
-    kept = in_touched.join(changed_keys, condition, "left_anti")
-    merged = kept.unionByName(changed)
+    merged = changed
+    if not in_touched.isEmpty():
+        merged = in_touched.join(changed_keys, condition, "left_anti").unionByName(changed)
     (
         rebalanced(merged.select(*_storage_order(table)), "day_time")
         .write.mode("overwrite")
